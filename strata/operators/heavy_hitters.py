@@ -1,0 +1,70 @@
+"""One-pass heavy hitters: keys holding at least a given share of all rows.
+
+Each partition counts its keys (vectorised with pandas inside the task) and
+keeps only its ``capacity`` largest counts, plus the largest count it dropped
+(its *floor*) and its row total.  These summaries are tiny and mergeable:
+summing kept counts per key gives an under-estimate whose error is at most the
+sum of the floors, which is at most ``rows / capacity``.  So after one scan:
+
+* every key with ``true >= share * N`` satisfies ``estimate + floors >= share * N``;
+* a reported key's true count is at least ``estimate``.
+
+With ``capacity = 5000`` the error is at most 0.02% of N, so keys reported for
+a 1% threshold hold more than 0.98% of rows, and estimates are within 2% of
+the truth for every reported key.  Memory per task is one hash map of the
+partition's keys; no key group is ever gathered in one place.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_CAPACITY = 5000
+_SUMMARY_SCHEMA = "key long, n long, floor long, total long, is_total boolean"
+
+
+def _summarise(capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = None
+        total = 0
+        for batch in batches:
+            keys = batch["key"].dropna()
+            total += len(batch)
+            vc = keys.value_counts()
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is None or counts.empty:
+            yield pd.DataFrame({"key": [0], "n": [0], "floor": [0], "total": [total], "is_total": [True]})
+            return
+        counts = counts.sort_values(ascending=False)
+        floor = int(counts.iloc[capacity]) if len(counts) > capacity else 0
+        kept = counts.iloc[:capacity]
+        out = pd.DataFrame({
+            "key": kept.index.astype("int64"), "n": kept.values.astype("int64"),
+            "floor": 0, "total": 0, "is_total": False,
+        })
+        marker = pd.DataFrame({"key": [0], "n": [0], "floor": [floor], "total": [total], "is_total": [True]})
+        yield pd.concat([out, marker], ignore_index=True)
+
+    return run
+
+
+def heavy_hitters(df: DataFrame, key: str, share: float, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+    """Keys of ``df[key]`` (a bigint column) holding at least ``share`` of the rows.
+
+    Returns ``(key, estimate, error_bound, rows)``; NULL keys count towards the
+    row total but are never reported.
+    """
+    summaries = df.select(F.col(key).alias("key")).mapInPandas(_summarise(capacity), _SUMMARY_SCHEMA)
+    totals = summaries.filter("is_total").agg(
+        F.sum("total").alias("rows"), F.sum("floor").alias("error_bound")
+    )
+    counts = summaries.filter(~F.col("is_total")).groupBy("key").agg(F.sum("n").alias("estimate"))
+    # ``totals`` is one row by construction, so broadcasting it is bounded.
+    joined = counts.crossJoin(F.broadcast(totals))
+    return joined.filter(F.col("estimate") + F.col("error_bound") >= F.col("rows") * F.lit(share)).select(
+        F.col("key").alias(key), "estimate", "error_bound", "rows"
+    )

@@ -426,3 +426,29 @@ f AS (SELECT order_id, customer_id, product_id,
       FROM cur_orders)
 SELECT * FROM f WHERE customer_status <> 'ok' OR product_status <> 'ok'
 """
+
+
+def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current order with the customer version known when the order landed."""
+    from strata.operators.asof import asof_join
+
+    orders = current_orders(tables.read_table(spark, data_dir, tables.ORDERS), ["customer_id"]).select(
+        "order_id", "customer_id", "landed_at"
+    )
+    versions = tables.read_table(spark, data_dir, tables.CUSTOMERS).select(
+        "customer_id", "landed_at", "change_seq", "email", "region_id"
+    )
+    return asof_join(
+        orders, versions, key="customer_id", left_time="landed_at", right_time="landed_at",
+        order_by="change_seq", values=["email", "region_id"], left_id="order_id",
+    )
+
+
+ORDERS_WITH_CUSTOMER_AS_OF_SQL = f"""{_WITH},
+m AS (SELECT o.order_id, max(struct_pack(change_seq := c.change_seq, email := c.email, region_id := c.region_id)) AS v
+      FROM cur_orders o JOIN shop_customers c ON o.customer_id = c.customer_id AND c.landed_at <= o.landed_at
+      GROUP BY o.order_id)
+SELECT o.order_id, o.customer_id, o.landed_at, m.v.change_seq AS change_seq, m.v.email AS email,
+       m.v.region_id AS region_id
+FROM cur_orders o LEFT JOIN m USING (order_id)
+"""
