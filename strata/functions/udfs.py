@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 DISCOUNT_FUNCTION = "discount_price"
 UPPER_FUNCTION = "upper_brand"
@@ -28,7 +29,7 @@ def register_discount_function(spark: SparkSession, name: str = DISCOUNT_FUNCTIO
     return name
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _upper_batch(values: pd.Series) -> pd.Series:
     return values.str.upper()
 

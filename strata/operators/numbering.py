@@ -72,7 +72,6 @@ def number_rows(
             F.lit(0),
         ),
     ).drop(_COUNT)
-    summary = materialize(summary)
     if summary.count() <= BROADCAST_SUMMARY_ROWS:
         summary = F.broadcast(summary)
 

@@ -9,10 +9,11 @@ entry, so a failed load never leaves a half-written dimension behind.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from strata.config import LakeConfig, utc
 from strata.functions import utc_date
@@ -54,12 +55,33 @@ def apply_customer_load(table: VersionedTable, load: DataFrame, as_of: datetime)
     return table.read()
 
 
+def applied_loads(spark: SparkSession, ledger: str) -> set[datetime]:
+    """Load times already applied to a dimension (a handful of rows)."""
+    try:
+        rows = spark.read.parquet(ledger).select("as_of").collect()
+    except AnalysisException:
+        return set()
+    return {r["as_of"].astimezone(timezone.utc) for r in rows}
+
+
+def record_load(spark: SparkSession, ledger: str, as_of: datetime) -> None:
+    spark.range(1).select(F.lit(as_of).cast("timestamp").alias("as_of")).write.mode("append").parquet(ledger)
+
+
 def run_customer_loads(spark: SparkSession, silver: DataFrame, config: LakeConfig) -> DataFrame:
-    """Apply the configured sequence of loads; returns the dimension after the last."""
+    """Apply the configured sequence of loads; returns the dimension after the last.
+
+    Applied loads are recorded in a ledger next to the dimension and skipped
+    when the job runs again, so a rerun over the same data changes nothing.
+    """
     table = customer_dimension_table(spark, config)
+    ledger = config.gold(f"{DIM_CUSTOMERS}_loads")
+    done = applied_loads(spark, ledger)
     since = None
     for before, as_of in config.customer_loads:
-        apply_customer_load(table, customer_load(silver, since, before), as_of)
+        if as_of not in done:
+            apply_customer_load(table, customer_load(silver, since, before), as_of)
+            record_load(spark, ledger, as_of)
         since = before
     return table.read()
 
@@ -198,3 +220,19 @@ SELECT customer_id, first_name, last_name, email, region_id, change_seq AS valid
        lead(change_seq) OVER (PARTITION BY customer_id ORDER BY change_seq) IS NULL AS is_current
 FROM kept
 """
+
+CUSTOMER_LOADS_BACKFILL_SQL = """
+WITH s AS (
+  SELECT customer_id, email, region_id, change_seq, source_file, landed_at,
+         CASE WHEN strpos(email, '@') > 0 THEN split_part(email, '@', 2) END AS domains,
+         first_name || ' ' || last_name AS full_name,
+         CAST(date_trunc('quarter', timezone('UTC', landed_at)) AS DATE) AS q
+  FROM shop_customers),
+l AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY customer_id, q ORDER BY change_seq DESC) = 1),
+f AS (SELECT customer_id, min(q) AS first_q, max(q) AS last_q FROM l GROUP BY customer_id)
+SELECT row_number() OVER (ORDER BY f.first_q, f.customer_id) AS "DimCustomerKey",
+       l.customer_id, l.email, l.region_id, l.change_seq, l.source_file, l.landed_at, l.domains, l.full_name,
+       timezone('UTC', CAST(f.first_q + INTERVAL 3 MONTH AS TIMESTAMP)) AS start_date,
+       timezone('UTC', CAST(f.last_q + INTERVAL 3 MONTH AS TIMESTAMP)) AS update_date
+FROM f JOIN l ON l.customer_id = f.customer_id AND l.q = f.last_q
+"""

@@ -87,11 +87,8 @@ class VersionedTable:
         current = self.current_version()
         version = 1 if current is None else current + 1
         df.write.mode("overwrite").parquet(self._data(version))
-        rows = self.spark.read.parquet(self._data(version)).count()
         marker = self.spark.range(1).select(
-            F.lit(version).cast("int").alias("version"),
-            F.lit(rows).cast("bigint").alias("rows"),
-            F.current_timestamp().alias("committed_at"),
+            F.lit(version).cast("int").alias("version"), F.current_timestamp().alias("committed_at")
         )
         marker.write.mode("append").parquet(self._commits)
         if self.name:

@@ -49,7 +49,7 @@ def tracked_schema(spark: SparkSession, landing: str, store: str) -> tuple[Struc
     reach the rescue column.  A column whose physical type differs between
     files fails the footer merge -- a clear error rather than silent loss.
     """
-    landed = spark.read.option("mergeSchema", "true").parquet(landing).schema
+    landed = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(landing).schema
     schema = stored_schema(spark, store)
     if schema is None:
         schema = StructType([f for f in landed.fields if f.name != RESCUE_COLUMN])
@@ -75,7 +75,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start the ingest stream of ``dataset``; it stops once the backlog is processed."""
     schema, read = tracked_schema(spark, config.landing(dataset), config.schema_store(dataset))
-    stream = stream_parquet(spark, config.landing(dataset), read, max_files_per_trigger)
+    stream = stream_parquet(spark, config.landing(dataset), read, max_files_per_trigger, recursive=True)
     return (
         rescue_to_schema(stream, schema)
         .writeStream.format("parquet")

@@ -11,10 +11,16 @@ from strata.sources.tables import table_path
 
 def stream_parquet(
     spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None,
-    glob: str | None = None,
+    glob: str | None = None, recursive: bool = False,
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder``; each run reads only files not yet seen."""
+    """Stream the Parquet files of ``folder``; each run reads only files not yet seen.
+
+    ``recursive`` also picks up files in nested folders (e.g. landing zones
+    organised by date) without treating folder names as partition columns.
+    """
     reader = spark.readStream.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

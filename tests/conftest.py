@@ -33,7 +33,7 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     """A small copy of the tables with nulls, repeated rows and repeated keys."""
-    return f"{os.path.dirname(data_root)}/odd" if not os.path.isdir(f"{data_root}/odd") else f"{data_root}/odd"
+    return f"{data_root}/odd"
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +44,7 @@ def spark():
         .appName("strata-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
