@@ -24,6 +24,9 @@ ORDER_COLUMNS = (
     "quantity", "channel", "source_file", "landed_at",
 )
 ORDER_RECENCY = ("landed_at", "source_file", "total_amount", "quantity")
+# Records tying on every recency column but differing elsewhere are resolved by
+# the remaining columns, NULL lowest, so every job picks the same record.
+ORDER_TIEBREAK = (*ORDER_RECENCY, "customer_id", "product_id", "channel", "order_date")
 
 CUSTOMER_TRACKED = ("first_name", "last_name", "email", "region_id")
 PRODUCT_TRACKED = ("product_name", "brand", "price")
@@ -37,9 +40,9 @@ PRODUCT_RULES = {
 
 def current_orders(raw_orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Current record per order_id, keeping ``columns`` (default: all) plus the keys."""
-    keep = list(dict.fromkeys(["order_id", *ORDER_RECENCY, *(columns or raw_orders.columns)]))
+    keep = list(dict.fromkeys(["order_id", *ORDER_TIEBREAK, *(columns or raw_orders.columns)]))
     keep = [c for c in keep if c in raw_orders.columns]
-    return latest_per_key(raw_orders.select(*keep), ["order_id"], ORDER_RECENCY)
+    return latest_per_key(raw_orders.select(*keep), ["order_id"], ORDER_TIEBREAK)
 
 
 def with_order_year(df: DataFrame, text: str = "order_date") -> DataFrame:
@@ -72,15 +75,25 @@ def passes_rules(rules: dict[str, str]) -> F.Column:
 
 
 def current_products(products: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Greatest-change_seq row per product among rows passing the product rules."""
+    """Greatest-change_seq row per product among rows passing the product rules.
+
+    Should two different rows share a product's greatest change_seq, the one
+    with the greatest (product_name, brand, price) is taken, NULL lowest.
+    """
     valid = products.filter(passes_rules(PRODUCT_RULES))
-    keep = list(dict.fromkeys(["product_id", "change_seq", *(columns or products.columns)]))
-    return latest_per_key(valid.select(*keep), ["product_id"], ["change_seq"])
+    order = ["change_seq", *PRODUCT_TRACKED]
+    keep = list(dict.fromkeys(["product_id", *order, *(columns or products.columns)]))
+    return latest_per_key(valid.select(*keep), ["product_id"], order)
 
 
 # Reference SQL (DuckDB) fragments shared by the reference queries of the jobs.
 # ``cur_orders``: current order rows; ``orders_y``: the same with ``order_ts``
 # (wall-clock UTC) and ``years``; ``latest_cust``: latest customer versions.
+ORDER_TIEBREAK_SQL = (
+    "landed_at DESC NULLS LAST, source_file DESC NULLS LAST, total_amount DESC NULLS LAST, "
+    "quantity DESC NULLS LAST, customer_id DESC NULLS LAST, product_id DESC NULLS LAST, "
+    "channel DESC NULLS LAST, {order_date} DESC NULLS LAST"
+)
 ORDER_TS_SQL = (
     "CASE WHEN regexp_matches(trim(order_date), "
     "'^\\d{4}-\\d{2}-\\d{2}([ T]\\d{2}:\\d{2}:[0-5]\\d)?$') "
@@ -91,8 +104,7 @@ DOMAIN_SQL = "CASE WHEN strpos(email, '@') > 0 THEN split_part(email, '@', 2) EN
 CURRENT_ORDERS_CTE = f"""
 cur_orders AS (
   SELECT * FROM shop_orders
-  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC NULLS LAST,
-          source_file DESC NULLS LAST, total_amount DESC NULLS LAST, quantity DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {ORDER_TIEBREAK_SQL.format(order_date="order_date")}) = 1
 ),
 orders_y AS (
   SELECT *, CAST(year(order_ts) AS INTEGER) AS years

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions import lateness_days, month_start, parse_order_time
 from strata.operators.latest import latest_per_key
 from strata.operators.ranking import DENSE, RANK, ROW_NUMBER, rank_within
-from strata.plans.common import CURRENT_ORDERS_CTE, ORDER_COLUMNS, ORDER_RECENCY, ORDER_TS_SQL
+from strata.plans.common import CURRENT_ORDERS_CTE, ORDER_COLUMNS, ORDER_TIEBREAK, ORDER_TIEBREAK_SQL, ORDER_TS_SQL
 from strata.plans.silver import clean_orders
 from strata.sources import tables
 
@@ -26,7 +26,7 @@ def _silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One silver row per order_id: the record that landed last (corrections win)."""
     silver = _silver_orders(spark, data_dir)
-    return latest_per_key(silver, ["order_id"], ORDER_RECENCY)
+    return latest_per_key(silver, ["order_id"], ORDER_TIEBREAK)
 
 
 def drop_matching(df: DataFrame, rule: str) -> DataFrame:
@@ -128,8 +128,7 @@ _SILVER = f"""(SELECT order_id, customer_id, product_id, timezone('UTC', order_t
 
 CURRENT_ORDERS_SQL = f"""
 SELECT * FROM {_SILVER}
-QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC NULLS LAST,
-        source_file DESC NULLS LAST, total_amount DESC NULLS LAST, quantity DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {ORDER_TIEBREAK_SQL.format(order_date="order_date")}) = 1
 """
 
 FILTER_TEST_ORDERS_SQL = f"""

@@ -324,7 +324,8 @@ FROM s
 
 SALES_BY_BRAND_YEAR_SQL = f"""{_WITH},
 cur_prod AS (SELECT * FROM shop_products WHERE product_id IS NOT NULL AND product_name IS NOT NULL
-             QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY change_seq DESC) = 1)
+             QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY change_seq DESC, product_name DESC,
+                     brand DESC NULLS LAST, price DESC NULLS LAST) = 1)
 SELECT o.years, p.brand, count(*) AS orders, {_MONEY.replace('total_amount', 'o.total_amount')} AS total_sales,
        CAST(sum(o.quantity) AS BIGINT) AS total_quantity
 FROM orders_y o LEFT JOIN cur_prod p ON o.product_id = p.product_id

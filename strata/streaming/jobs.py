@@ -22,7 +22,7 @@ from strata.operators.latest import latest_per_key
 from strata.operators.merge import merge_latest, merge_upsert
 from strata.operators.quality import KEPT, expect_all_or_drop
 from strata.operators.scd import touched_history
-from strata.plans.common import ORDER_COLUMNS, ORDER_RECENCY, PRODUCT_RULES
+from strata.plans.common import ORDER_COLUMNS, ORDER_TIEBREAK, PRODUCT_RULES
 from strata.plans.dimensions import CUSTOMER_KEY
 from strata.plans.facts import fact_rows
 from strata.plans.products import product_history
@@ -31,6 +31,8 @@ from strata.sources.lake import VersionedTable, ensure_schema
 from strata.streaming.sources import run_until_drained
 
 LATE_ALERT_DAYS = 60
+# The fact carries dimension keys instead of business keys, so its tiebreak uses them.
+FACT_TIEBREAK = ("landed_at", "source_file", "total_amount", "quantity", "DimCustomerKey", "DimProductKey", "channel", "order_date")
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -122,7 +124,7 @@ def current_order_stream(stream: DataFrame, config: LakeConfig) -> DataFrame:
     table = VersionedTable(stream.sparkSession, config.silver("current_orders"))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        table.commit(merge_latest(table.read(), batch.select(*ORDER_COLUMNS), ["order_id"], ORDER_RECENCY))
+        table.commit(merge_latest(table.read(), batch.select(*ORDER_COLUMNS), ["order_id"], ORDER_TIEBREAK))
 
     _run(stream, config.checkpoint("current_orders"), apply)
     return table.read()
@@ -136,7 +138,7 @@ def fact_order_stream(stream: DataFrame, config: LakeConfig, dim_customers: Data
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         rows = fact_rows(clean_orders(batch), dim_customers, dim_products)
-        table.commit(merge_latest(table.read(), rows, ["order_id"], ORDER_RECENCY))
+        table.commit(merge_latest(table.read(), rows, ["order_id"], FACT_TIEBREAK))
 
     _run(stream, config.checkpoint("fact_orders"), apply)
     return table.read()

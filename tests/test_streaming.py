@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from strata.config import LakeConfig
 from strata.operators.latest import latest_per_key
-from strata.plans.common import ORDER_RECENCY
+from strata.operators.scd import ConflictingVersionsError
+from strata.plans.common import ORDER_TIEBREAK
 from strata.plans.pipeline import reconcile, run_medallion
 from strata.plans.products import product_history
 from strata.plans.silver import clean_products
@@ -70,7 +71,7 @@ def test_current_orders_do_not_depend_on_batches(spark, odd_dir, lake):
     _stage_by_landing(spark, raw, folder, 4)
     stream = stream_parquet(spark, folder, raw.schema, max_files_per_trigger=1, recursive=True)
     got = jobs.current_order_stream(stream, lake)
-    want = latest_per_key(raw, ["order_id"], ORDER_RECENCY)
+    want = latest_per_key(raw, ["order_id"], ORDER_TIEBREAK)
     assert _rows(got, *raw.columns) == _rows(want, *raw.columns)
 
 
@@ -90,8 +91,8 @@ def test_running_counts_resume_after_restart(spark, odd_dir, lake):
     assert _rows(again, "domains", "count_domains") == _rows(want, "domains", "count_domains")
 
 
-def test_product_history_is_independent_of_batch_order_and_replays(spark, odd_dir, lake):
-    raw = tables.read_table(spark, odd_dir, tables.PRODUCTS)
+def test_product_history_is_independent_of_batch_order_and_replays(spark, small_dir, lake):
+    raw = tables.read_table(spark, small_dir, tables.PRODUCTS)
     changes = VersionedTable(spark, lake.silver("changes"))
     dimension = VersionedTable(spark, lake.gold("dim_products"))
     for batch_id, rem in enumerate((2, 0, 1)):
@@ -119,9 +120,19 @@ def test_streamed_customer_keys_never_change(spark, odd_dir, lake):
     assert all(final_keys[c] == k for c, k in first_keys.items())
 
 
-def test_pipeline_rerun_changes_no_table(spark, odd_dir, lake):
+def test_conflicting_product_versions_fail_the_stream(spark, odd_dir, lake):
+    # The odd folder holds product rows that share (product_id, change_seq) but differ.
+    raw = tables.read_table(spark, odd_dir, tables.PRODUCTS)
+    changes = VersionedTable(spark, lake.silver("changes"))
+    dimension = VersionedTable(spark, lake.gold("dim_products"))
+    with pytest.raises(ConflictingVersionsError):
+        jobs.apply_product_changes(changes, dimension, raw, 0)
+    assert dimension.read() is None
+
+
+def test_pipeline_rerun_changes_no_table(spark, small_dir, lake):
     for table in (tables.ORDERS, tables.CUSTOMERS, tables.PRODUCTS, tables.REGIONS):
-        tables.read_table(spark, odd_dir, table).write.parquet(f"{lake.landing(tables.DATASET_OF[table])}/all")
+        tables.read_table(spark, small_dir, table).write.parquet(f"{lake.landing(tables.DATASET_OF[table])}/all")
     first = run_medallion(spark, lake)
     snapshot = _rows(first, *first.columns)
     counts = _rows(reconcile(spark, lake), "dataset", "raw_rows", "silver_rows", "gold_rows")
