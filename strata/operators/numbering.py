@@ -72,7 +72,9 @@ def number_rows(
             F.lit(0),
         ),
     ).drop(_COUNT)
-    if summary.count() <= BROADCAST_SUMMARY_ROWS:
+    # Without groups the summary has one row per partition, a proven bound;
+    # with groups its size is checked before broadcasting.
+    if not partition_by or summary.count() <= BROADCAST_SUMMARY_ROWS:
         summary = F.broadcast(summary)
 
     s = summary.alias("s")

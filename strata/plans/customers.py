@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import email_domain, email_local_part
+from strata.functions import email_local_part
 from strata.operators.joins import broadcast_if_small
 from strata.plans.common import CURRENT_ORDERS_CTE, DOMAIN_SQL, latest_customers as _latest
 from strata.plans.silver import clean_customers, clean_regions

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions import lateness_days, month_start, parse_order_time
 from strata.operators.latest import latest_per_key
 from strata.operators.ranking import DENSE, RANK, ROW_NUMBER, rank_within
-from strata.plans.common import CURRENT_ORDERS_CTE, ORDER_COLUMNS, ORDER_TIEBREAK, ORDER_TIEBREAK_SQL, ORDER_TS_SQL
+from strata.plans.common import ORDER_COLUMNS, ORDER_TIEBREAK, ORDER_TIEBREAK_SQL, ORDER_TS_SQL
 from strata.plans.silver import clean_orders
 from strata.sources import tables
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions import email_domain, month_start, parse_order_time, to_money
+from strata.functions import email_domain, month_start, normalized_label, parse_order_time, to_money
+from strata.operators.asof import asof_join
 from strata.operators.joins import broadcast_if_small
 from strata.plans.common import (
     CURRENT_ORDERS_CTE,
@@ -188,8 +189,6 @@ def repeat_buyers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per normalised channel and order month, with the channel's share of the month."""
-    from strata.functions import normalized_label
-
     orders = _orders(spark, data_dir, ["channel"])
     per = (
         orders.withColumn("month", month_start(parse_order_time("order_date")))
@@ -431,8 +430,6 @@ SELECT * FROM f WHERE customer_status <> 'ok' OR product_status <> 'ok'
 
 def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current order with the customer version known when the order landed."""
-    from strata.operators.asof import asof_join
-
     orders = current_orders(tables.read_table(spark, data_dir, tables.ORDERS), ["customer_id"]).select(
         "order_id", "customer_id", "landed_at"
     )

@@ -59,6 +59,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = name
+        self._version: int | None = None
 
     @property
     def _commits(self) -> str:
@@ -68,11 +69,15 @@ class VersionedTable:
         return f"{self.path}/version-{version:08d}"
 
     def current_version(self) -> int | None:
+        """Newest committed version; read once, then tracked by this (single) writer."""
+        if self._version is not None:
+            return self._version
         try:
             row = self.spark.read.parquet(self._commits).agg(F.max("version").alias("v")).first()
         except AnalysisException:
             return None
-        return None if row is None or row["v"] is None else int(row["v"])
+        self._version = None if row is None or row["v"] is None else int(row["v"])
+        return self._version
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -91,6 +96,7 @@ class VersionedTable:
             F.lit(version).cast("int").alias("version"), F.current_timestamp().alias("committed_at")
         )
         marker.write.mode("append").parquet(self._commits)
+        self._version = version
         if self.name:
             register_table(self.spark, self.name, self._data(version))
         return version

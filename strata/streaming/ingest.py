@@ -104,14 +104,24 @@ def ingest_dataset(spark: SparkSession, config: LakeConfig, dataset: str) -> Ing
 def ingest_all(spark: SparkSession, config: LakeConfig) -> DataFrame:
     """Ingest every dataset of the manifest, each with its own schema store and checkpoint.
 
-    Datasets run one after another; a failure in one is reported after the
-    others have finished, so their progress is kept.
+    The datasets' streams run concurrently and each is awaited before its
+    bronze table is counted.  A failure in one dataset is reported after the
+    others have finished, so their committed progress is kept.
     """
-    results, failures = [], []
+    before = {ds: raw_row_count(spark, config.bronze(ds)) for ds in config.datasets}
+    running, failures = {}, []
     for dataset in config.datasets:
         try:
-            results.append(ingest_dataset(spark, config, dataset))
-        except Exception as exc:  # keep going: the other datasets' checkpoints stay valid
+            running[dataset] = start_ingest(spark, config, dataset)
+        except Exception as exc:  # e.g. an unreadable landing folder; the others still run
+            failures.append((dataset, exc))
+    results = []
+    for dataset, query in running.items():
+        try:
+            run_until_drained(query)
+            after = publish_bronze(spark, config, dataset).count()
+            results.append(IngestResult(dataset, after - before[dataset], after))
+        except Exception as exc:  # the other datasets' checkpoints stay valid
             failures.append((dataset, exc))
     if failures:
         names = ", ".join(d for d, _ in failures)
