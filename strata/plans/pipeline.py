@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.config import LakeConfig
 from strata.plans.dimensions import DIM_CUSTOMERS, run_customer_loads
-from strata.plans.facts import FACT_ORDERS, fact_rows, fact_table, upsert_fact
+from strata.plans.facts import fact_rows, fact_table, upsert_fact
 from strata.plans.silver import publish_silver
 from strata.sources.lake import VersionedTable
 from strata.streaming import jobs
@@ -43,7 +43,7 @@ def reconcile(spark: SparkSession, config: LakeConfig) -> DataFrame:
     customers and products, and silver regions (there is no gold region table).
     """
     gold = {
-        "orders": VersionedTable(spark, config.gold(FACT_ORDERS)).read(),
+        "orders": fact_table(spark, config).read(),
         "customers": VersionedTable(spark, config.gold(DIM_CUSTOMERS)).read(),
         "products": VersionedTable(spark, config.gold("dim_products")).read(),
         "regions": spark.read.table(config.silver_table("regions")),

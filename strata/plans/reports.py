@@ -163,12 +163,20 @@ def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime orders, sales, first/last order time and active years per customer."""
     orders = _orders(spark, data_dir, ["customer_id", "total_amount"]).filter(F.col("customer_id").isNotNull())
     orders = orders.withColumn("order_time", parse_order_time("order_date"))
-    return orders.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum(to_money("total_amount")).cast("double").alias("total_sales"),
+    # Two partial aggregates instead of a distinct count: (customer, year) first,
+    # so the year count is a plain count of non-NULL years per customer.
+    per_year = orders.groupBy("customer_id", "years").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(to_money("total_amount")).alias("sales"),
         F.min("order_time").alias("first_order"),
         F.max("order_time").alias("last_order"),
-        F.countDistinct("years").alias("active_years"),
+    )
+    return per_year.groupBy("customer_id").agg(
+        F.sum("n").alias("orders"),
+        F.sum("sales").cast("double").alias("total_sales"),
+        F.min("first_order").alias("first_order"),
+        F.max("last_order").alias("last_order"),
+        F.count("years").alias("active_years"),
     )
 
 
@@ -260,8 +268,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     months_after = (
         (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
     ).cast("int")
+    # ``months`` is distinct per (customer, month), so a row count is a distinct count.
     counts = active.groupBy("cohort", months_after.alias("months_after")).agg(
-        F.countDistinct("customer_id").alias("active_customers")
+        F.count(F.lit(1)).alias("active_customers")
     )
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
     return counts.join(sizes, "cohort").select("cohort", "months_after", "active_customers", "cohort_size")

@@ -19,15 +19,19 @@ def work_root(spark: SparkSession) -> str:
     temporary folder is chosen and registered; on a cluster an unset folder is
     an error rather than a silent machine-local fallback.
     """
-    root = spark.conf.get(_CONF_KEY, None) or spark.sparkContext.getConf().get(_CONF_KEY, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"{_CONF_KEY} must name a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="strata-")
-        spark.conf.set(_CONF_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    root = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"{_CONF_KEY} must name a folder shared by all executors")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from strata.operators.joins import null_safe_condition
+from strata.session import materialize
+
 
 def ensure_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create a catalog schema (database) if it is missing."""
@@ -100,3 +103,90 @@ class VersionedTable:
         if self.name:
             register_table(self.spark, self.name, self._data(version))
         return version
+
+
+class PartitionedTable:
+    """A Parquet table partitioned by one derived column, upserted partition by partition.
+
+    For very large tables (the order fact, streamed current records) rewriting
+    everything on each load is the bottleneck.  Here a load rewrites only the
+    *affected* partitions: those its rows fall into plus those holding the
+    stored rows it replaces (found by a key-only lookup, which reads just the
+    key and partition columns).  The merged partitions are checkpointed -- so
+    the write does not read the files it replaces -- and written with dynamic
+    partition overwrite; other partitions are not touched.  Partitioning by
+    landing month keeps incremental loads to the newest partitions.
+
+    Should a load empty an affected partition entirely, the whole table is
+    rewritten instead, because dynamic overwrite cannot remove a partition.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: list[str],
+        partition_name: str,
+        partition_value,
+        name: str | None = None,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.columns = list(columns)
+        self.part = partition_name
+        self.partition_value = partition_value
+        self.name = name
+        self._schema = None
+
+    def _stored(self) -> DataFrame | None:
+        if self._schema is None:
+            try:
+                self._schema = self.spark.read.parquet(self.path).schema
+            except AnalysisException:
+                return None
+        return self.spark.read.schema(self._schema).parquet(self.path)
+
+    def read(self) -> DataFrame | None:
+        stored = self._stored()
+        return None if stored is None else stored.select(*self.columns)
+
+    def _write(self, df: DataFrame, dynamic: bool) -> None:
+        writer = df.write.mode("overwrite").partitionBy(self.part)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path)
+        self.spark.catalog.refreshByPath(self.path)
+        if self.name:
+            register_table(self.spark, self.name, self.path)
+
+    def upsert(self, source: DataFrame, keys: list[str], merge) -> None:
+        """Merge ``source`` into the table with ``merge(target_rows, source_rows)``.
+
+        ``merge`` receives the stored rows of the affected partitions and the
+        source rows (both without the partition column) and returns the rows
+        those partitions should hold.
+        """
+        rows = source.select(*self.columns)
+        stored = self._stored()
+        if stored is None:
+            first = merge(rows.limit(0), rows).withColumn(self.part, self.partition_value)
+            self._write(first, dynamic=False)
+            self._schema = None
+            return
+        hits = stored.select(*keys, self.part).join(
+            rows.select(*keys), null_safe_condition(stored, rows, keys), "left_semi"
+        ).select(self.part)
+        incoming = rows.select(self.partition_value.alias(self.part))
+        affected = [r[0] for r in hits.union(incoming).distinct().collect()]
+        in_scope = F.col(self.part).isin([v for v in affected if v is not None])
+        if None in affected:
+            in_scope = in_scope | F.col(self.part).isNull()
+        scope = stored.filter(in_scope).select(*self.columns)
+        merged = materialize(merge(scope, rows).withColumn(self.part, self.partition_value))
+        present = {r[0] for r in merged.select(self.part).distinct().collect()}
+        if set(affected) - present:
+            whole = merge(stored.select(*self.columns), rows).withColumn(self.part, self.partition_value)
+            self._write(materialize(whole), dynamic=False)
+        else:
+            self._write(merged, dynamic=True)
+        self._schema = None

@@ -24,10 +24,10 @@ from strata.operators.quality import KEPT, expect_all_or_drop
 from strata.operators.scd import touched_history
 from strata.plans.common import ORDER_COLUMNS, ORDER_TIEBREAK, PRODUCT_RULES
 from strata.plans.dimensions import CUSTOMER_KEY
-from strata.plans.facts import fact_rows
+from strata.plans.facts import LANDING_MONTH, fact_rows, fact_table, landing_month
 from strata.plans.products import product_history
 from strata.plans.silver import clean_orders, clean_products
-from strata.sources.lake import VersionedTable, ensure_schema
+from strata.sources.lake import PartitionedTable, VersionedTable, ensure_schema
 from strata.streaming.sources import run_until_drained
 
 LATE_ALERT_DAYS = 60
@@ -121,10 +121,15 @@ def late_order_alerts(stream: DataFrame, config: LakeConfig, days: int = LATE_AL
 
 def current_order_stream(stream: DataFrame, config: LakeConfig) -> DataFrame:
     """Keep the latest record per order_id; a stored row is replaced only by a later one."""
-    table = VersionedTable(stream.sparkSession, config.silver("current_orders"))
+    table = PartitionedTable(
+        stream.sparkSession, config.silver("current_orders"), list(ORDER_COLUMNS), LANDING_MONTH, landing_month()
+    )
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        table.commit(merge_latest(table.read(), batch.select(*ORDER_COLUMNS), ["order_id"], ORDER_TIEBREAK))
+        table.upsert(
+            batch.select(*ORDER_COLUMNS), ["order_id"],
+            lambda stored, new: merge_latest(stored, new, ["order_id"], ORDER_TIEBREAK),
+        )
 
     _run(stream, config.checkpoint("current_orders"), apply)
     return table.read()
@@ -132,13 +137,11 @@ def current_order_stream(stream: DataFrame, config: LakeConfig) -> DataFrame:
 
 def fact_order_stream(stream: DataFrame, config: LakeConfig, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Upsert the order fact per batch against dimensions built beforehand."""
-    spark = stream.sparkSession
-    ensure_schema(spark, config.gold_schema)
-    table = VersionedTable(spark, config.gold("fact_orders"), config.gold_table("fact_orders"))
+    table = fact_table(stream.sparkSession, config)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         rows = fact_rows(clean_orders(batch), dim_customers, dim_products)
-        table.commit(merge_latest(table.read(), rows, ["order_id"], FACT_TIEBREAK))
+        table.upsert(rows, ["order_id"], lambda stored, new: merge_latest(stored, new, ["order_id"], FACT_TIEBREAK))
 
     _run(stream, config.checkpoint("fact_orders"), apply)
     return table.read()
