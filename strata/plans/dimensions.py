@@ -21,7 +21,7 @@ from strata.operators.scd import scd_type1, scd_type2
 from strata.plans.common import CUSTOMER_TRACKED, latest_customers
 from strata.plans.silver import clean_customers
 from strata.sources import tables
-from strata.sources.lake import VersionedTable, ensure_schema
+from strata.sources.lake import VersionedTable, ensure_schema, register_table
 
 CUSTOMER_KEY = "DimCustomerKey"
 DIM_CUSTOMERS = "dim_customers"
@@ -29,9 +29,10 @@ FIRST_LOAD_CUTOFF = utc(2024, 1, 1)
 SECOND_LOAD_AS_OF = utc(2025, 3, 1)
 
 
-def customer_dimension_table(spark: SparkSession, config: LakeConfig) -> VersionedTable:
+def customer_dimension_table(spark: SparkSession, config: LakeConfig, register: bool = True) -> VersionedTable:
+    """The customer dimension; ``register=False`` defers catalog registration (replays)."""
     ensure_schema(spark, config.gold_schema)
-    return VersionedTable(spark, config.gold(DIM_CUSTOMERS), config.gold_table(DIM_CUSTOMERS))
+    return VersionedTable(spark, config.gold(DIM_CUSTOMERS), config.gold_table(DIM_CUSTOMERS) if register else None)
 
 
 def landed_between(df: DataFrame, since: datetime | None, before: datetime | None) -> DataFrame:
@@ -151,10 +152,11 @@ def customer_loads_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay one type 1 load per landing quarter, oldest first, to rebuild the dimension."""
     config = LakeConfig.fresh(spark, "customer_loads_backfill")
     silver = _silver(spark, data_dir)
-    table = customer_dimension_table(spark, config)
+    table = customer_dimension_table(spark, config, register=False)
     for since, before, as_of in quarter_loads(spark, silver):
-        apply_customer_load(table, customer_load(silver, since, before), as_of)
-    return table.read()
+        table.commit(scd_type1(table.read(), customer_load(silver, since, before), "customer_id", CUSTOMER_KEY, as_of))
+    register_table(spark, config.gold_table(DIM_CUSTOMERS), table.data_path(table.current_version()))
+    return spark.read.table(config.gold_table(DIM_CUSTOMERS))
 
 
 def dim_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ class VersionedTable:
     def _commits(self) -> str:
         return f"{self.path}/commits"
 
-    def _data(self, version: int) -> str:
+    def data_path(self, version: int) -> str:
+        """Folder holding the data of ``version``."""
         return f"{self.path}/version-{version:08d}"
 
     def current_version(self) -> int | None:
@@ -88,20 +89,20 @@ class VersionedTable:
     def read(self) -> DataFrame | None:
         """The newest committed version, or None before the first commit."""
         v = self.current_version()
-        return None if v is None else self.spark.read.parquet(self._data(v))
+        return None if v is None else self.spark.read.parquet(self.data_path(v))
 
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and make it current."""
         current = self.current_version()
         version = 1 if current is None else current + 1
-        df.write.mode("overwrite").parquet(self._data(version))
+        df.write.mode("overwrite").parquet(self.data_path(version))
         marker = self.spark.range(1).select(
             F.lit(version).cast("int").alias("version"), F.current_timestamp().alias("committed_at")
         )
         marker.write.mode("append").parquet(self._commits)
         self._version = version
         if self.name:
-            register_table(self.spark, self.name, self._data(version))
+            register_table(self.spark, self.name, self.data_path(version))
         return version
 
 

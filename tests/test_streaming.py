@@ -38,6 +38,7 @@ def _land(spark, rows, schema, folder):
 
 
 def test_ingest_reruns_add_nothing_and_new_files_are_picked_up(spark, lake):
+    # Made-up landing files of a few rows each.
     schema = "order_id long, total_amount double"
     _land(spark, [(1, 1.0), (2, 2.0), (3, 3.0)], schema, lake.landing("orders"))
     first = ingest_dataset(spark, lake, "orders")
