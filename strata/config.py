@@ -16,6 +16,13 @@ def utc(year: int, month: int, day: int) -> datetime:
     return datetime(year, month, day, tzinfo=timezone.utc)
 
 
+# Default customer load schedule: rows landed before the cutoff form the first
+# load (as of the cutoff); everything landed since forms the second load.
+FIRST_LOAD_CUTOFF = utc(2024, 1, 1)
+SECOND_LOAD_AS_OF = utc(2025, 3, 1)
+OPEN_END = utc(9999, 1, 1)
+
+
 @dataclass(frozen=True)
 class LakeConfig:
     """Paths and catalog names of one lake.
@@ -34,7 +41,7 @@ class LakeConfig:
     # Type 1 customer loads: (landed before, as_of) pairs, oldest first; each
     # load takes the silver rows landed since the previous cutoff.
     customer_loads: tuple[tuple[datetime, datetime], ...] = field(
-        default=((utc(2024, 1, 1), utc(2024, 1, 1)), (utc(9999, 1, 1), utc(2025, 3, 1)))
+        default=((FIRST_LOAD_CUTOFF, FIRST_LOAD_CUTOFF), (OPEN_END, SECOND_LOAD_AS_OF))
     )
 
     @classmethod

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from strata.config import LakeConfig, utc
+from strata.config import FIRST_LOAD_CUTOFF, LakeConfig, utc
 from strata.functions import utc_date
 from strata.operators.scd import scd_type1, scd_type2
 from strata.plans.common import CUSTOMER_TRACKED, latest_customers
@@ -25,8 +25,6 @@ from strata.sources.lake import VersionedTable, ensure_schema, register_table
 
 CUSTOMER_KEY = "DimCustomerKey"
 DIM_CUSTOMERS = "dim_customers"
-FIRST_LOAD_CUTOFF = utc(2024, 1, 1)
-SECOND_LOAD_AS_OF = utc(2025, 3, 1)
 
 
 def customer_dimension_table(spark: SparkSession, config: LakeConfig, register: bool = True) -> VersionedTable:

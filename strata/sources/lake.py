@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from strata.operators.joins import null_safe_condition
-from strata.session import materialize
+from strata.session import materialize, work_root
 
 
 def ensure_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
-    """Create a catalog schema (database) if it is missing."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{where}")
+    """Create a catalog schema (database) if it is missing.
+
+    Its folder defaults to the shared work root, never the process's working directory.
+    """
+    where = location or f"{work_root(spark)}/catalog/{schema}.db"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{where}'")
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:

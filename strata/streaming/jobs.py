@@ -32,7 +32,9 @@ from strata.streaming.sources import run_until_drained
 
 LATE_ALERT_DAYS = 60
 # The fact carries dimension keys instead of business keys, so its tiebreak uses them.
-FACT_TIEBREAK = ("landed_at", "source_file", "total_amount", "quantity", "DimCustomerKey", "DimProductKey", "channel", "order_date")
+FACT_TIEBREAK = (
+    "landed_at", "source_file", "total_amount", "quantity", "DimCustomerKey", "DimProductKey", "channel", "order_date",
+)
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -92,9 +94,11 @@ def dedup_order_stream(stream: DataFrame, config: LakeConfig, watermark: str | N
     """Drop exact re-deliveries (equal in all columns) and append the rest to a table.
 
     Without ``watermark`` the dedup state keeps every distinct row (exact for
-    any arrival order).  With one (e.g. ``"7 days"``) state older than the
-    watermark on ``landed_at`` is dropped, which bounds it for streams that
-    arrive in landing order; re-deliveries share their original ``landed_at``.
+    any arrival order; use a RocksDB state store for large streams).  With one
+    (e.g. ``"7 days"``) state older than the watermark on ``landed_at`` is
+    evicted, which bounds it -- but rows arriving later than the watermark are
+    then dropped as late, so use it only for streams that arrive in landing
+    order (re-deliveries share their original ``landed_at``).
     """
     src = stream if watermark is None else stream.withWatermark("landed_at", watermark)
     deduped = src.dropDuplicates(list(ORDER_COLUMNS)).select(*ORDER_COLUMNS)

@@ -168,3 +168,16 @@ def test_asof_join_matches_brute_force_with_hot_key(spark):
     for i, k, t in left:
         best = max(((s, v) for rk, rt, s, v in right if rk == k and rt <= t), default=(None, None))
         assert got[i] == best, (i, k, t)
+
+
+def test_salted_lookup_equals_plain_left_join(spark):
+    from strata.operators.skew import salted_lookup
+
+    random.seed(9)
+    left = [(i, random.choice([1, 1, 1, 1, 1, 2, 3, 4, None])) for i in range(3000)]
+    right = [(1, "one"), (2, "two"), (3, "three")]
+    ldf = spark.createDataFrame(left, "id long, k long")
+    rdf = spark.createDataFrame(right, "k long, name string")
+    got = salted_lookup(ldf, rdf, "k", "id", share=0.2, salts=8)
+    want = ldf.join(rdf, "k", "left")
+    assert rows(got, "id", "k", "name") == rows(want, "id", "k", "name")
