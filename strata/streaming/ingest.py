@@ -18,12 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.sql.utils import AnalysisException
 
 from strata.config import LakeConfig
 from strata.operators.rescue import RESCUE_COLUMN, rescue_to_schema
 from strata.sources.lake import ensure_schema, register_table
+from strata.sources.landing_lines import csv_records, csv_short, json_rejects, parse_csv_records, parse_json_lines
 from strata.streaming.sources import run_until_drained, stream_parquet
 
 
@@ -132,3 +133,71 @@ def ingest_all(spark: SparkSession, config: LakeConfig) -> DataFrame:
 
 def bronze_count(spark: SparkSession, config: LakeConfig, dataset: str) -> DataFrame:
     return spark.read.parquet(config.bronze(dataset)).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------- JSON-lines and CSV landing files
+
+# Fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = StructType([
+    StructField("path", StringType()),
+    StructField("modificationTime", TimestampType()),
+    StructField("length", LongType()),
+    StructField("content", BinaryType()),
+])
+
+
+def landing_file_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """Stream landing text files as ``(source_file, line_no, body, landed_at)`` rows.
+
+    Each file is read whole (the ``binaryFile`` source gives one row per file)
+    so its lines keep their numbers and a CSV header travels with its records;
+    one trailing newline is ignored and ``\\r\\n`` endings are accepted.
+    ``landed_at`` is the file's modification time.
+    """
+    text = (
+        spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true").load(landing)
+        .select(
+            F.col("path").alias("source_file"),
+            F.col("modificationTime").alias("landed_at"),
+            F.regexp_replace(F.decode("content", "UTF-8"), r"\r?\n$", "").alias("value"),
+        )
+    )
+    lines = text.select(
+        "source_file", "landed_at", F.posexplode(F.split("value", r"\r?\n")).alias("pos", "body")
+    )
+    return lines.select("source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "body", "landed_at")
+
+
+def ingest_text_files(spark: SparkSession, config: LakeConfig, dataset: str, fmt: str, schema: dict[str, str]) -> DataFrame:
+    """Incrementally ingest JSON-lines (``fmt='json'``) or CSV landing files of ``dataset``.
+
+    Rows that parse are appended to the bronze table with ``_rescued_data``;
+    lines that cannot become rows go to the dataset's quarantine table.  Each
+    batch writes to folders named by its batch id (overwritten on replay), and
+    the checkpoint makes reruns skip files already ingested.
+    """
+    raw, quarantine = config.bronze(dataset), config.quarantine(dataset)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if fmt == "json":
+            rows = parse_json_lines(batch, schema)
+            bad = json_rejects(batch).withColumn("reason", F.lit("not_json_object"))
+        else:
+            records = csv_records(batch)
+            rows = parse_csv_records(records, schema)
+            bad = records.filter(csv_short(records)).withColumn("reason", F.lit("too_few_fields"))
+        rows.write.mode("overwrite").parquet(f"{raw}/batch={batch_id:08d}")
+        bad.select("source_file", "line_no", "body", F.lit(fmt).alias("format"), "reason").write.mode(
+            "overwrite"
+        ).parquet(f"{quarantine}/batch={batch_id:08d}")
+
+    query = (
+        landing_file_lines(spark, config.landing(dataset)).writeStream
+        .option("checkpointLocation", config.checkpoint(f"ingest_{fmt}_{dataset}"))
+        .foreachBatch(apply)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_drained(query)
+    return spark.read.option("recursiveFileLookup", "true").parquet(raw)

@@ -142,3 +142,36 @@ def test_pipeline_rerun_changes_no_table(spark, small_dir, lake):
     assert _rows(reconcile(spark, lake), "dataset", "raw_rows", "silver_rows", "gold_rows") == counts
     dim = spark.read.table(lake.gold_table("dim_customers"))
     assert dim.filter(F.col("update_date") == F.lit(dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc))).count() > 0
+
+
+def _write_text(folder, name, text):
+    import os
+
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+        fh.write(text)
+
+
+def test_text_landing_files_are_parsed_rescued_and_quarantined(spark, lake):
+    from strata.sources.landing_lines import DECLARED_SCHEMAS
+    from strata.streaming.ingest import ingest_text_files
+
+    landing = lake.landing("orders").removeprefix("file:")
+    # Made-up landing files: a JSON-lines file with dirt, then a CSV file.
+    _write_text(landing, "a.jsonl", '{"order_id": 1, "quantity": 2}\n{"order_id": 2, "quantity": "n/a"}\n{"order_id": 3\n')
+    rows = ingest_text_files(spark, lake, "orders", "json", DECLARED_SCHEMAS["orders"])
+    assert _rows(rows, "order_id", "quantity", "line_no", "_rescued_data") == [
+        (1, 2, 1, None), (2, None, 2, '{"quantity":"n/a"}'),
+    ]
+    again = ingest_text_files(spark, lake, "orders", "json", DECLARED_SCHEMAS["orders"])
+    assert again.count() == 2
+    bad = spark.read.option("recursiveFileLookup", "true").parquet(lake.quarantine("orders"))
+    assert _rows(bad, "line_no", "reason") == [(3, "not_json_object")]
+
+    csv_lake = LakeConfig(root=f"{lake.root}-csv")
+    csv_landing = csv_lake.landing("orders").removeprefix("file:")
+    _write_text(csv_landing, "b.csv", 'order_id,quantity,currency\r\n5,1,EUR\r\n6\r\n"7",x,USD,extra\r\n')
+    got = ingest_text_files(spark, csv_lake, "orders", "csv", DECLARED_SCHEMAS["orders"])
+    assert _rows(got, "order_id", "quantity", "line_no", "_rescued_data") == [
+        (5, 1, 2, '{"currency":"EUR"}'), (7, None, 4, '{"quantity":"x","currency":"USD","_c3":"extra"}'),
+    ]
