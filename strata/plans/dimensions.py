@@ -54,33 +54,45 @@ def apply_customer_load(table: VersionedTable, load: DataFrame, as_of: datetime)
     return table.read()
 
 
-def applied_loads(spark: SparkSession, ledger: str) -> set[datetime]:
-    """Load times already applied to a dimension (a handful of rows)."""
+def applied_loads(spark: SparkSession, ledger: str) -> dict[datetime, int]:
+    """Load time -> silver rows it covered, for loads already applied (a handful of rows)."""
     try:
-        rows = spark.read.parquet(ledger).select("as_of").collect()
+        rows = spark.read.parquet(ledger).collect()
     except AnalysisException:
-        return set()
-    return {r["as_of"].astimezone(timezone.utc) for r in rows}
+        return {}
+    done: dict[datetime, int] = {}
+    for r in rows:
+        as_of = r["as_of"].astimezone(timezone.utc)
+        done[as_of] = max(done.get(as_of, 0), r["rows"])
+    return done
 
 
-def record_load(spark: SparkSession, ledger: str, as_of: datetime) -> None:
-    spark.range(1).select(F.lit(as_of).cast("timestamp").alias("as_of")).write.mode("append").parquet(ledger)
+def record_load(spark: SparkSession, ledger: str, as_of: datetime, rows: int) -> None:
+    spark.range(1).select(
+        F.lit(as_of).cast("timestamp").alias("as_of"), F.lit(rows).cast("bigint").alias("rows")
+    ).write.mode("append").parquet(ledger)
 
 
 def run_customer_loads(spark: SparkSession, silver: DataFrame, config: LakeConfig) -> DataFrame:
     """Apply the configured sequence of loads; returns the dimension after the last.
 
-    Applied loads are recorded in a ledger next to the dimension and skipped
-    when the job runs again, so a rerun over the same data changes nothing.
+    A ledger next to the dimension records each applied load and the silver
+    rows its window held.  A rerun skips applied loads, so unchanged data
+    changes nothing; the newest load is applied again when new rows have landed
+    in its window (earlier loads never are: replaying them would move customers
+    back to older versions).
     """
     table = customer_dimension_table(spark, config)
     ledger = config.gold(f"{DIM_CUSTOMERS}_loads")
     done = applied_loads(spark, ledger)
     since = None
-    for before, as_of in config.customer_loads:
-        if as_of not in done:
+    last = len(config.customer_loads) - 1
+    for i, (before, as_of) in enumerate(config.customer_loads):
+        window = landed_between(silver, since, before)
+        rows = window.count() if (as_of not in done or i == last) else done[as_of]
+        if as_of not in done or (i == last and rows != done[as_of]):
             apply_customer_load(table, customer_load(silver, since, before), as_of)
-            record_load(spark, ledger, as_of)
+            record_load(spark, ledger, as_of, rows)
         since = before
     return table.read()
 

@@ -175,3 +175,33 @@ def test_text_landing_files_are_parsed_rescued_and_quarantined(spark, lake):
     assert _rows(got, "order_id", "quantity", "line_no", "_rescued_data") == [
         (5, 1, 2, '{"currency":"EUR"}'), (7, None, 4, '{"quantity":"x","currency":"USD","_c3":"extra"}'),
     ]
+
+
+def test_incremental_pipeline_matches_full_run(spark, small_dir, lake):
+    cutoff = F.lit(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp")
+
+    def land(config, wave):
+        for table in (tables.ORDERS, tables.CUSTOMERS, tables.PRODUCTS, tables.REGIONS):
+            df = tables.read_table(spark, small_dir, table)
+            if table != tables.REGIONS:
+                df = df.filter(F.col("landed_at") < cutoff) if wave == 1 else df.filter(F.col("landed_at") >= cutoff)
+            elif wave == 2:
+                continue
+            df.write.parquet(f"{config.landing(tables.DATASET_OF[table])}/wave{wave}")
+
+    land(lake, 1)
+    run_medallion(spark, lake, incremental=True)
+    land(lake, 2)
+    incremental = run_medallion(spark, lake, incremental=True)
+    unchanged = run_medallion(spark, lake, incremental=True)
+
+    full_lake = LakeConfig(root=f"{lake.root}-full")
+    land(full_lake, 1)
+    land(full_lake, 2)
+    full = run_medallion(spark, full_lake)
+
+    cols = full.columns
+    assert _rows(incremental, *cols) == _rows(full, *cols)
+    assert _rows(unchanged, *cols) == _rows(full, *cols)
+    dim_inc = spark.read.table(lake.gold_table("dim_customers"))
+    assert dim_inc.count() == tables.read_table(spark, small_dir, tables.CUSTOMERS).select("customer_id").distinct().count()
