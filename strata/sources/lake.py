@@ -1,15 +1,17 @@
 """Tables of the lake: external Parquet tables in the session catalog.
 
-Two kinds of table are written:
-
-* **overwrite tables** (bronze re-reads, silver) are replaced whole on each run:
-  the folder is overwritten and the catalog entry re-pointed;
-* **versioned tables** (gold dimensions and facts, streaming targets) are
-  upserted.  Spark cannot overwrite a Parquet table while reading it, so each
-  commit writes the merged result into a new numbered folder and then appends
-  one row to the table's commit list; readers take the newest committed
-  version.  A failed write leaves no commit row, so readers never see it.
-  This assumes one writer per table and rewrites the table per commit.
+Three kinds of table are written:
+
+* **overwrite tables** (silver in full mode, quarantine re-reads) are replaced
+  whole on each run: the folder is overwritten and the catalog entry re-pointed;
+* **versioned tables** (dimensions, streamed aggregates) are upserted.  Spark
+  cannot overwrite a Parquet table while reading it, so each commit writes the
+  merged result into a new numbered folder and then appends one row to the
+  table's commit list; readers take the newest committed version.  A failed
+  write leaves no commit row, so readers never see it.  This assumes one
+  writer per table and rewrites the table per commit;
+* **partitioned tables** (the order fact, streamed current orders) are upserted
+  partition by partition, rewriting only the partitions a load touches.
 """
 
 from __future__ import annotations
@@ -45,14 +47,6 @@ def publish_overwrite(df: DataFrame, path: str, name: str | None = None) -> None
         register_table(df.sparkSession, name, path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 class VersionedTable:
     """A Parquet table updated by writing whole new versions.
 
