@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import null_safe_condition
-from strata.operators.keys import assign_keys, max_key
+from strata.operators.keys import assign_keys, assign_keys_above
 from strata.operators.merge import merge_upsert
 
 
@@ -56,7 +56,7 @@ def scd_type1(
         F.col("__sk").alias(surrogate), *cols, F.col("__start").alias(start_col), stamp.alias(update_col)
     )
     fresh = joined.filter(F.col("__sk").isNull()).select(*cols)
-    fresh = assign_keys(fresh, [key], surrogate, max_key(dim, surrogate)).select(
+    fresh = assign_keys_above(fresh, [key], surrogate, dim, surrogate).select(
         surrogate, *cols, stamp.alias(start_col), stamp.alias(update_col)
     )
     updates = known.unionByName(fresh)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.config import LakeConfig
 from strata.functions import email_domain, lateness_days, order_year, parse_order_time, to_money
-from strata.operators.keys import assign_keys, max_key
+from strata.operators.keys import assign_keys, assign_keys_above
 from strata.operators.latest import latest_per_key
 from strata.operators.merge import merge_latest, merge_upsert
 from strata.operators.quality import KEPT, expect_all_or_drop
@@ -172,9 +172,9 @@ def customer_dimension_stream(stream: DataFrame, config: LakeConfig) -> DataFram
         newer = joined.filter(F.col("__key").isNotNull() & (F.col("change_seq") > F.col("__seq"))).select(
             F.col("__key").alias(CUSTOMER_KEY), *newest.columns
         )
-        fresh = assign_keys(
+        fresh = assign_keys_above(
             joined.filter(F.col("__key").isNull()).select(*newest.columns), ["customer_id"], CUSTOMER_KEY,
-            max_key(stored, CUSTOMER_KEY),
+            stored, CUSTOMER_KEY,
         ).select(CUSTOMER_KEY, *newest.columns)
         table.commit(merge_upsert(stored, newer.unionByName(fresh), ["customer_id"], check=False))
 

@@ -181,3 +181,13 @@ def test_salted_lookup_equals_plain_left_join(spark):
     got = salted_lookup(ldf, rdf, "k", "id", share=0.2, salts=8)
     want = ldf.join(rdf, "k", "left")
     assert rows(got, "id", "k", "name") == rows(want, "id", "k", "name")
+
+
+def test_keys_above_a_stored_dimension_stay_lazy(spark):
+    from strata.operators.keys import assign_keys_above
+
+    new = spark.createDataFrame([(30,), (10,)], "c long")
+    dim = spark.createDataFrame([(5,), (7,)], "k long")
+    assert rows(assign_keys_above(new, ["c"], "k", dim, "k"), "c", "k") == [(10, 8), (30, 9)]
+    empty = spark.createDataFrame([], "k long")
+    assert rows(assign_keys_above(new, ["c"], "k", empty, "k"), "c", "k") == [(10, 1), (30, 2)]
