@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions import email_domain, month_start, normalized_label, parse_order_time, to_money
+from strata.functions import email_domain, lateness_days, month_start, normalized_label, parse_order_time, to_money
 from strata.operators.asof import asof_join
+from strata.operators.skew import salted_lookup
 from strata.operators.joins import broadcast_if_small
 from strata.plans.common import (
     CURRENT_ORDERS_CTE,
@@ -459,3 +460,39 @@ SELECT o.order_id, o.customer_id, o.landed_at, m.v.change_seq AS change_seq, m.v
        m.v.region_id AS region_id
 FROM cur_orders o LEFT JOIN m USING (order_id)
 """
+
+
+def late_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order year: orders that landed before their customer first did, and by how much.
+
+    These are the orders a load sees without a customer key; the incremental
+    pipeline's repair step gives them their key once the customer arrives.
+    ``unresolved_orders`` name a customer that never lands at all.
+    """
+    orders = _orders(spark, data_dir, ["customer_id"]).filter(F.col("customer_id").isNotNull())
+    raw = tables.read_table(spark, data_dir, tables.CUSTOMERS)
+    first_seen = raw.groupBy("customer_id").agg(F.min("landed_at").alias("customer_landed"))
+    joined = salted_lookup(orders, first_seen, "customer_id", "order_id")
+    late = F.col("customer_landed") > F.col("landed_at")
+    delay = F.when(late, lateness_days("landed_at", "customer_landed"))
+    return joined.groupBy("years").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(late).cast("bigint").alias("late_customer_orders"),
+        F.count_if(F.col("customer_landed").isNull()).cast("bigint").alias("unresolved_orders"),
+        F.max(delay).alias("max_delay_days"),
+        F.avg(delay).alias("avg_delay_days"),
+    )
+
+
+LATE_CUSTOMER_ORDERS_SQL = f"""{_WITH},
+f AS (SELECT customer_id, min(landed_at) AS customer_landed FROM shop_customers GROUP BY customer_id),
+j AS (SELECT o.years, o.landed_at, f.customer_landed,
+             CASE WHEN f.customer_landed > o.landed_at
+                  THEN CAST(floor((epoch_us(f.customer_landed) - epoch_us(o.landed_at)) / 86400000000.0) AS BIGINT)
+             END AS delay
+      FROM orders_y o LEFT JOIN f ON o.customer_id = f.customer_id WHERE o.customer_id IS NOT NULL)
+SELECT years, count(*) AS orders, CAST(count_if(customer_landed > landed_at) AS BIGINT) AS late_customer_orders,
+       CAST(count_if(customer_landed IS NULL) AS BIGINT) AS unresolved_orders,
+       max(delay) AS max_delay_days, avg(delay) AS avg_delay_days
+FROM j GROUP BY years
+"""
