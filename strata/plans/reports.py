@@ -18,9 +18,11 @@ from strata.operators.joins import broadcast_if_small
 from strata.plans.common import (
     CURRENT_ORDERS_CTE,
     DOMAIN_SQL,
+    PRODUCT_RULES,
     current_orders,
     current_products,
     latest_customers,
+    passes_rules,
     with_order_year,
 )
 from strata.sources import tables
@@ -496,3 +498,37 @@ SELECT years, count(*) AS orders, CAST(count_if(customer_landed > landed_at) AS
        max(delay) AS max_delay_days, avg(delay) AS avg_delay_days
 FROM j GROUP BY years
 """
+
+
+def orders_with_product_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current order with the product version known when the order landed.
+
+    Product versions are the rows passing the product quality rules; the one
+    with the greatest change_seq among those landed by the order's landing
+    time is attached (NULL when the product is NULL or no version qualifies).
+    """
+    orders = current_orders(tables.read_table(spark, data_dir, tables.ORDERS), ["product_id"]).select(
+        "order_id", "product_id", "landed_at"
+    )
+    versions = (
+        tables.read_table(spark, data_dir, tables.PRODUCTS)
+        .filter(passes_rules(PRODUCT_RULES))
+        .select("product_id", "landed_at", "change_seq", "product_name", "brand", "price")
+    )
+    return asof_join(
+        orders, versions, key="product_id", left_time="landed_at", right_time="landed_at",
+        order_by="change_seq", values=["product_name", "brand", "price"], left_id="order_id",
+    )
+
+
+ORDERS_WITH_PRODUCT_AS_OF_SQL = f"""{_WITH},
+v AS (SELECT * FROM shop_products WHERE product_id IS NOT NULL AND product_name IS NOT NULL),
+m AS (SELECT o.order_id,
+             max(struct_pack(change_seq := v.change_seq, product_name := v.product_name, brand := v.brand,
+                             price := v.price)) AS best
+      FROM cur_orders o JOIN v ON o.product_id = v.product_id AND v.landed_at <= o.landed_at
+      GROUP BY o.order_id)
+SELECT o.order_id, o.product_id, o.landed_at, m.best.change_seq AS change_seq, m.best.product_name AS product_name,
+       m.best.brand AS brand, m.best.price AS price
+FROM cur_orders o LEFT JOIN m USING (order_id)
+"""
