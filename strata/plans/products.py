@@ -125,3 +125,8 @@ SELECT product_id, change_seq, old_price, new_price,
        CASE WHEN old_price <> 0 THEN (new_price - old_price) / old_price END AS pct_change
 FROM p WHERE rn > 1 AND old_price IS DISTINCT FROM new_price
 """
+
+# DuckDB's upper keeps a capital sharp s where full Unicode case mapping writes "SS".
+UPPER_BRANDS_SQL = """
+SELECT product_id, product_name, replace(upper(brand), 'ẞ', 'SS') AS uprr_brand FROM shop_products
+"""
