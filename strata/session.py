@@ -47,3 +47,14 @@ def materialize(df):
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df, job: str):
+    """Write ``df`` as Parquet to a fresh folder of the shared work root and read it back.
+
+    Like :func:`materialize`, but compressed, and later reads take only the
+    columns they need.
+    """
+    path = f"{new_run_dir(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
