@@ -16,6 +16,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import store
+
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 _SPACE = F.lit(" \t\n\x0b\x0c\r")
@@ -42,10 +44,13 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
     without one count as one document below all others.
     """
     lines = docs.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("at", "line")).select("doc_id", "at", line_key(F.col("line")).alias("key"))
-    hashed = lines.where(F.char_length("key") >= min_chars).select(F.xxhash64("key").alias("h"), F.xxhash64(F.lit(1), "key").alias("g"), "doc_id", "at")
+    hashes = lines.where(F.char_length("key") >= min_chars).select(F.xxhash64("key").alias("h"), F.xxhash64(F.lit(1), "key").alias("g"), "doc_id", "at")
+    hashed = store(hashes, "line-hashes")
     order = ["h", "g", "doc_id"]
     firsts = hashed.repartitionByRange(*order).sortWithinPartitions(*order, "at").groupBy(*order).agg(F.min("at").alias("at"))
     shared = firsts.groupBy("h", "g").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper")).where(F.col("documents") >= min_documents)
+    # Stored, so that both sides of the join come straight from a shuffle and a hot line's rows can be split.
+    shared = store(shared, "shared-lines")
     dropped = hashed.join(shared, ["h", "g"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     entries = dropped.groupBy("doc_id", F.expr("at div 64").cast("int").alias("entry")).agg(F.expr("~bit_or(shiftleft(1L, at % 64))").alias("bits"))
     return entries.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("entry", "bits"))).alias("keep"), F.sum(64 - F.bit_count("bits")).cast("bigint").alias("n_dropped"))
