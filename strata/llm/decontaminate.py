@@ -78,22 +78,26 @@ class Index:
         return Memo(lambda word: self.vocabulary.get(word.strip(_EDGES), -1))
 
     def weigh(self, frequencies: np.ndarray, documents: int) -> None:
-        self.weights = np.append(np.log((documents + 1) / (frequencies + 1)), 0.0).astype("f4")  # id -1: none
+        # Squared, so that a few rare words outweigh many common ones; the last entry is for id -1.
+        self.weights = np.append(np.log((documents + 1) / (frequencies + 1)) ** 2, 0.0).astype("f4")
 
     def place(self, axes: np.ndarray) -> None:
         """Fold the passages into the latent space."""
         self.axes = np.vstack([axes * self.weights[:-1, None], np.zeros(axes.shape[1])]).astype("f4")
         self.latent = np.array([self.axes[ids].sum(axis=0) for _, ids in self.passages], "f4")
         self.lengths = np.linalg.norm(self.latent, axis=1) + 1e-9
-        energy = [float((self.weights[ids] ** 2).sum()) for _, ids in self.passages]
-        self.least_energy = MIN_WEIGHT_SHARE * min(energy)
+        # A document with the whole item holds its weightiest passage, so a window needs a share of that.
+        weightiest: dict[int, float] = {}
+        for item, ids in self.passages:
+            weightiest[item] = max(weightiest.get(item, 0.0), float((self.weights[ids] ** 2).sum()))
+        self.least_energy = MIN_WEIGHT_SHARE * min(weightiest.values())
 
     def search(self, ids: np.ndarray) -> Iterator[tuple]:
         """(item id, share of the item, share of the answer) for the items that a document holds."""
         if not len(ids):
             return
         energy = np.concatenate([[0.0], np.cumsum(self.weights[ids].astype("f8") ** 2)])
-        starts = np.arange(0, max(len(ids) - WINDOW, 0) + STRIDE, STRIDE)
+        starts = np.arange(0, max(len(ids) - WINDOW, 0) + 2 * STRIDE, 2 * STRIDE)
         ends = np.minimum(starts + WINDOW, len(ids))
         rich = np.flatnonzero(energy[ends] - energy[np.minimum(starts, len(ids))] >= self.least_energy)
         found: dict[int, tuple[float, float]] = {}

@@ -29,7 +29,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 # The tree is fitted to a sample of distinct fingerprints; all are then sorted into its shards.
-SHARD_SIZE = 20_000
+SHARD_SIZE = 5_000
 SAMPLE_PER_SHARD = 32
 MAX_SHARDS = 4_096
 _DIRECT = 1_024
