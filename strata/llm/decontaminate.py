@@ -98,17 +98,21 @@ class Index:
             return
         energy = np.concatenate([[0.0], np.cumsum(self.weights[ids].astype("f8") ** 2)])
         starts = np.arange(0, max(len(ids) - WINDOW, 0) + 2 * STRIDE, 2 * STRIDE)
-        ends = np.minimum(starts + WINDOW, len(ids))
-        rich = np.flatnonzero(energy[ends] - energy[np.minimum(starts, len(ids))] >= self.least_energy)
+        starts = starts[(starts == 0) | (starts < len(ids))]
+        starts = starts[energy[np.minimum(starts + WINDOW, len(ids))] - energy[starts] >= self.least_energy]
+        if not len(starts):
+            return
+        padded = np.append(ids, np.full(WINDOW, -1, ids.dtype))
+        points = self.axes[padded[starts[:, None] + np.arange(WINDOW)]].sum(axis=1)
+        near = points @ self.latent.T
+        lengths = np.linalg.norm(points, axis=1)[:, None]
+        hits = (near >= MIN_COSINE * self.lengths * lengths) & (near >= MIN_WEIGHT_SHARE * self.lengths**2)
         found: dict[int, tuple[float, float]] = {}
-        for window in rich:
-            start, end = int(starts[window]), int(ends[window])
-            point = self.axes[ids[start:end]].sum(axis=0)
-            near = self.latent @ point
-            hits = (near >= MIN_COSINE * self.lengths * np.linalg.norm(point)) & (near >= MIN_WEIGHT_SHARE * self.lengths**2)
-            for item in {self.passages[p][0] for p in np.flatnonzero(hits)} - found.keys():
+        for window, passage in zip(*np.nonzero(hits)):
+            start, item = int(starts[window]), self.passages[passage][0]
+            if item not in found:
                 wanted = self.items[item]
-                around = ids[max(0, start - len(wanted)) : end + len(wanted)]
+                around = ids[max(0, start - len(wanted)) : start + WINDOW + len(wanted)]
                 share, answer = common_share(wanted, around), common_share(self.answers[item], around)
                 if share >= MIN_ITEM_SHARE and answer >= MIN_ANSWER_SHARE:
                     found[item] = share, answer

@@ -20,7 +20,7 @@ from strata.session import store
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
-_SPACE = F.lit(" \t\n\x0b\x0c\r")
+_SPACE = " \t\n\x0b\x0c\r"
 
 
 def lines_of(text: Column) -> Column:
@@ -30,7 +30,7 @@ def lines_of(text: Column) -> Column:
 
 def line_key(line: Column) -> Column:
     """The line without white space at its ends and with A-Z in lower case."""
-    bare = F.btrim(line, _SPACE)
+    bare = F.btrim(line, F.lit(_SPACE))
     ascii_only = F.octet_length(bare) == F.char_length(bare)
     return F.when(ascii_only, F.lower(bare)).otherwise(F.translate(bare, string.ascii_uppercase, string.ascii_lowercase))
 

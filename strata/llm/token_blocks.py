@@ -30,6 +30,9 @@ BLOCK = 256
 SEGMENT_IDS = 1 << 16
 _HEAD = np.dtype([("low", "<u4"), ("width", "u1"), ("exceptions", "<u2")])
 _LANES = 64
+# Byte-level vocabularies write visible Latin-1 characters as they are, and the other bytes as characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = dict(zip([b for b in range(256) if b not in _VISIBLE], range(256, 512)))
 
 
 def _pack(lanes: np.ndarray, width: int) -> np.ndarray:
@@ -105,9 +108,13 @@ def unpack_ids(data: bytes, index: bytes, length: int) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_file: str) -> PartwiseEncoder:
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return PartwiseEncoder(lambda match: array("I", tokenizer.encode(match, add_special_tokens=False).ids).tobytes())
+    """The file's model on split-pattern matches; strings of special tokens are ordinary text."""
+    model = Tokenizer.from_file(tokenizer_file).model
+
+    def encode(match: str) -> bytes:
+        return array("I", [token.id for token in model.tokenize(match.encode().decode("latin-1").translate(_BYTE_CHARS))]).tobytes()
+
+    return PartwiseEncoder(encode)
 
 
 def write_token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> None:
