@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,8 @@ from strata.session import materialize
 # The lexicon and the curve are fitted to at most this many labelled documents, chosen by hash.
 MAX_TRAINING_DOCUMENTS = 40_000
 REJECT_FROM = 0.7
+# An insult stem's documents are toxic at least this often.
+MIN_TOXIC_SHARE = 0.9
 STEM_CHARS = (4, 12)
 
 THREATS = "kill hurt destroy stab shoot tuer frapper détruire töten schlagen vernichten matar golpear destruir".split()
@@ -69,48 +71,59 @@ def compose(machines: tuple[Transducer, ...]) -> tuple[dict[tuple[int, str], int
 
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` of labelled documents, at most ``MAX_TRAINING_DOCUMENTS``.
+    """``text`` and ``toxic`` of labelled documents, at most ``MAX_TRAINING_DOCUMENTS``, copies once.
 
     Labels of documents whose crc32 of the id leaves 1 when divided by 3 are held out.
     """
     known = labels.where(~held_out()).where("toxic IS NOT NULL").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_DOCUMENTS)
-    return docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    return docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"])
 
 
 def held_out():
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
 
 
-def learn_stems(training: DataFrame) -> dict[str, float]:
-    """Word stems that mark toxic documents, and the share of toxic ones among their documents.
-
-    A stem counts if chance would hardly give any stem such a share: the Chernoff
-    bound on it, times the number of stems, is below 1 in 20.
-    """
+def _count(training: DataFrame, stems_of: Callable[[str], tuple[str, ...]]) -> DataFrame:
+    """``stem``, and how many ``clean`` and ``toxic`` documents have a word with it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (Counter(), Counter())
+        found, stems = (Counter(), Counter()), Memo(lambda word: stems_of(word.strip(_EDGES)))
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                found[toxic == 1].update({w.strip(_EDGES) for w in text.as_py().lower().split()})
-        words = list(found[0].keys() | found[1].keys())
-        yield pa.RecordBatch.from_pydict({"word": words, "clean": [found[0][w] for w in words], "toxic": [found[1][w] for w in words]})
+                found[toxic == 1].update(set().union(*map(stems.__getitem__, text.as_py().lower().split())))
+        keys = list(found[0].keys() | found[1].keys())
+        yield pa.RecordBatch.from_pydict({"stem": pa.array(keys, pa.string()), "clean": pa.array([found[0][k] for k in keys], pa.int64()), "toxic": pa.array([found[1][k] for k in keys], pa.int64())})
 
-    words = training.select("text", F.col("toxic").cast("int")).mapInArrow(count, "word string, clean bigint, toxic bigint")
-    words = words.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    least, most = STEM_CHARS
-    cuts = F.sequence(F.lit(least), F.least(F.char_length("word"), F.lit(most)))
-    stems = words.where(F.char_length("word") >= least).select(F.explode(cuts).alias("n"), "word", "clean", "toxic")
-    stems = stems.groupBy(F.expr("substring(word, 1, n)").alias("stem")).agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    rows = training.select("text", F.col("toxic").cast("int")).mapInArrow(count, "stem string, clean bigint, toxic bigint")
+    return rows.groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+
+
+def learn_stems(training: DataFrame) -> dict[str, float]:
+    """Word stems that mark toxic documents, and the share of toxic ones among their documents.
+
+    A stem counts if chance would hardly give any stem such a share: the Chernoff
+    bound on it, times the number of stems, is below 1 in 20.  Adding up the
+    documents of a stem's words finds the candidates; as one document may have
+    several of them, the candidates' documents are then counted themselves.
+    """
     total, bad = training.agg(F.count(F.lit(1)), F.count_if(F.col("toxic") == 1)).first()
     if not 0 < bad < total:
         return {}
+    least, most = STEM_CHARS
+    cuts = F.sequence(F.lit(least), F.least(F.char_length("word"), F.lit(most)))
+    words = _count(training, lambda word: (word,)).withColumnRenamed("stem", "word").where(F.char_length("word") >= least)
+    stems = words.select(F.explode(cuts).alias("n"), "word", "clean", "toxic").groupBy(F.expr("substring(word, 1, n)").alias("stem"))
+    stems = materialize(stems.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     usual, size = bad / total, stems.count()
-    seen, share = F.col("clean") + F.col("toxic"), F.col("toxic") / (F.col("clean") + F.col("toxic"))
-    surprise = seen * (share * F.log(share / usual) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0))
-    marked = stems.where((share > 0.5) & (surprise > float(np.log(size * 20)))).select("stem", share.alias("share")).collect()
-    found = dict(marked)
+
+    def marked(counts: DataFrame) -> dict[str, float]:
+        seen, share = F.col("clean") + F.col("toxic"), F.col("toxic") / (F.col("clean") + F.col("toxic"))
+        surprise = seen * (share * F.log(share / usual) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0))
+        return dict(counts.where((share >= MIN_TOXIC_SHARE) & (surprise > float(np.log(size * 20)))).select("stem", share).collect())
+
+    candidates = marked(stems)
+    found = marked(_count(training, lambda word: tuple(word[:n] for n in range(least, min(len(word), most) + 1) if word[:n] in candidates)))
     return {stem: share for stem, share in found.items() if not any(stem[:n] in found for n in range(least, len(stem)))}
 
 
