@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three accepted order-date layouts, as one anchored pattern with six groups.
-ORDER_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):([0-5]\d))?$"
+# The three accepted order-date layouts, as one anchored pattern.
+ORDER_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):([0-5]\d))?\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -21,31 +21,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(text: Column, idx: int, default: int | None = None) -> Column:
-    raw = F.regexp_extract(F.trim(text), ORDER_TIME_PATTERN, idx)
-    value = F.when(raw != "", raw.cast("int"))
-    return value if default is None else F.coalesce(value, F.lit(default))
-
-
-def _matches(text: Column) -> Column:
-    return F.trim(text).rlike(ORDER_TIME_PATTERN)
+def _part(text: Column, first: int, chars: int = 2) -> Column:
+    """A number at a fixed place; 0 where the text ends before it."""
+    return F.coalesce(F.substring(text, first, chars).try_cast("int"), F.lit(0))
 
 
 def parse_order_time(text: Column | str) -> Column:
     """Parse order-date text to a UTC timestamp, NULL when it does not parse."""
-    t = _col(text)
-    ts = F.try_make_timestamp(
-        _part(t, 1), _part(t, 2), _part(t, 3),
-        _part(t, 4, 0), _part(t, 5, 0), _part(t, 6, 0).cast("decimal(8,6)"),
-        F.lit("UTC"),
-    )
-    return F.when(_matches(t), ts)
+    t = F.trim(_col(text))
+    seconds = _part(t, 18).cast("decimal(8,6)")
+    ts = F.try_make_timestamp(_part(t, 1, 4), _part(t, 6), _part(t, 9), _part(t, 12), _part(t, 15), seconds, F.lit("UTC"))
+    # The pattern is tested once; all accepted layouts have their parts in the same places.
+    return F.when(t.rlike(ORDER_TIME_PATTERN), ts)
 
 
 def order_year(text: Column | str) -> Column:
     """Calendar year (UTC) of order-date text; NULL when the text does not parse."""
-    t = _col(text)
-    return F.when(parse_order_time(t).isNotNull(), _part(t, 1))
+    return F.when(parse_order_time(text).isNotNull(), _part(F.trim(_col(text)), 1, 4))
 
 
 def utc_date(ts: Column | str) -> Column:

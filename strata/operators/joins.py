@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and null-safe key matching."""
+"""Null-safe key matching for joins."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven small by counting it.
-
-    The count runs one cheap job; above the limit the side is left to the
-    planner, which shuffles (sort-merge join) instead of risking executor OOM.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = F.lit(True)

@@ -35,11 +35,6 @@ _FIRST = "__first"
 _COUNT = "__count"
 _BEFORE = "__before"
 
-# Largest (partition, group) summary that is broadcast to the numbered rows.
-# Its size is bounded by partitions + groups, so it stays small unless the
-# number of groups itself is large; then a shuffle join is used instead.
-BROADCAST_SUMMARY_ROWS = 200_000
-
 
 def number_rows(
     df: DataFrame,
@@ -73,8 +68,8 @@ def number_rows(
         ),
     ).drop(_COUNT)
     # Without groups the summary has one row per partition, a proven bound;
-    # with groups its size is checked before broadcasting.
-    if not partition_by or summary.count() <= BROADCAST_SUMMARY_ROWS:
+    # with groups the planner decides by its size.
+    if not partition_by:
         summary = F.broadcast(summary)
 
     s = summary.alias("s")

@@ -36,14 +36,15 @@ def salted_lookup(
 
     Left rows of a hot key go to one of ``salts`` buckets by a hash of
     ``left_id``; the right row of each hot key is copied into every bucket
-    (at most ``salts / share`` extra rows in total).  Other keys use bucket 0,
+    (at most ``salts / share`` extra rows in total).  Rows without a key match
+    nothing and are spread over the buckets too.  Other keys use bucket 0,
     so the join is one shuffle on (key, bucket).  ``detect_from`` names a
     cheaper input to find hot keys in (e.g. the raw rows behind ``left``).
     """
     source = detect_from if detect_from is not None else left
     hot = F.broadcast(hot_keys(source, key, share).withColumn("__hot", F.lit(True)))
     lsalted = left.join(hot, key, "left").withColumn(
-        SALT, F.when(F.col("__hot"), F.pmod(F.xxhash64(left_id), F.lit(salts))).otherwise(F.lit(0)).cast("int")
+        SALT, F.when(F.col("__hot") | F.col(key).isNull(), F.pmod(F.xxhash64(left_id), F.lit(salts))).otherwise(F.lit(0)).cast("int")
     ).drop("__hot")
     rsalted = right.join(hot, key, "left").withColumn(
         SALT,

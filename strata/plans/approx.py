@@ -4,8 +4,8 @@
   target error, far inside the 5% the reports promise;
 * quantiles use Greenwald-Khanna summaries (``percentile_approx``) with a rank
   error of 1/10000;
-* heavy hitters use mergeable per-partition top-k summaries
-  (``strata.operators.heavy_hitters``).
+* the largest customers are counted exactly, since a partial count per
+  customer shrinks their rows before the shuffle.
 
 All are partial aggregates: each task summarises its rows and only the small
 summaries are shuffled, however skewed the data.
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import email_domain, month_start, parse_order_time
-from strata.operators.heavy_hitters import heavy_hitters
 from strata.plans.common import current_orders, with_order_year
+from strata.session import materialize
 from strata.sources import tables
 
 RELATIVE_SD = 0.01
@@ -62,7 +62,9 @@ def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers holding at least 1% of orders, with estimated order counts, in one pass."""
+    """Customers holding at least 1% of orders, with their order counts, in one pass over the orders."""
     orders = _orders(spark, data_dir, ["customer_id"]).filter(F.col("customer_id").isNotNull())
-    hitters = heavy_hitters(orders, "customer_id", TOP_SHARE)
-    return hitters.select("customer_id", F.col("estimate").cast("double").alias("approx_orders"))
+    counts = materialize(orders.groupBy("customer_id").count())
+    total = counts.agg(F.sum("count").alias("total"))
+    held = counts.join(F.broadcast(total), F.col("count") >= F.col("total") * TOP_SHARE)
+    return held.select("customer_id", F.col("count").cast("double").alias("approx_orders"))

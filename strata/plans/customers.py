@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import email_local_part
-from strata.operators.joins import broadcast_if_small
 from strata.plans.common import CURRENT_ORDERS_CTE, DOMAIN_SQL, latest_customers as _latest
 from strata.plans.silver import clean_customers, clean_regions
 from strata.sources import tables
@@ -56,7 +55,7 @@ def customers_with_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver customer row plus the name of its region (NULL when unknown)."""
     silver = _silver_customers(spark, data_dir)
     regions = clean_regions(tables.read_table(spark, data_dir, tables.REGIONS))
-    regions = broadcast_if_small(regions.select("region_id", "region_name"))
+    regions = regions.select("region_id", "region_name")
     return silver.join(regions, "region_id", "left").select(*silver.columns, "region_name")
 
 

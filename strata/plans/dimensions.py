@@ -77,10 +77,10 @@ def run_customer_loads(spark: SparkSession, silver: DataFrame, config: LakeConfi
     """Apply the configured sequence of loads; returns the dimension after the last.
 
     A ledger next to the dimension records each applied load and the silver
-    rows its window held.  A rerun skips applied loads, so unchanged data
-    changes nothing; the newest load is applied again when new rows have landed
-    in its window (earlier loads never are: replaying them would move customers
-    back to older versions).
+    rows its window held.  The newest load is applied on every run, so corrected
+    values arrive even where the row count stays; on unchanged data it changes
+    nothing.  Earlier loads are applied once: replaying them would move
+    customers back to older versions.
     """
     table = customer_dimension_table(spark, config)
     ledger = config.gold(f"{DIM_CUSTOMERS}_loads")
@@ -89,10 +89,9 @@ def run_customer_loads(spark: SparkSession, silver: DataFrame, config: LakeConfi
     last = len(config.customer_loads) - 1
     for i, (before, as_of) in enumerate(config.customer_loads):
         window = landed_between(silver, since, before)
-        rows = window.count() if (as_of not in done or i == last) else done[as_of]
-        if as_of not in done or (i == last and rows != done[as_of]):
+        if as_of not in done or i == last:
             apply_customer_load(table, customer_load(silver, since, before), as_of)
-            record_load(spark, ledger, as_of, rows)
+            record_load(spark, ledger, as_of, window.count())
         since = before
     return table.read()
 

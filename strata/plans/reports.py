@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from strata.functions import email_domain, lateness_days, month_start, normalized_label, parse_order_time, to_money
 from strata.operators.asof import asof_join
 from strata.operators.skew import salted_lookup
-from strata.operators.joins import broadcast_if_small
 from strata.plans.common import (
     CURRENT_ORDERS_CTE,
     DOMAIN_SQL,
@@ -58,7 +57,7 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, sales and quantity by order year and customer region (NULL when unknown)."""
     per = _per_customer_year(spark, data_dir)
     cust = latest_customers(tables.read_table(spark, data_dir, tables.CUSTOMERS), ["region_id"])
-    regions = broadcast_if_small(tables.read_table(spark, data_dir, tables.REGIONS).select("region_id", "region_name"))
+    regions = tables.read_table(spark, data_dir, tables.REGIONS).select("region_id", "region_name")
     named = cust.select("customer_id", "region_id").join(regions, "region_id", "left")
     joined = per.join(named.select("customer_id", "region_name"), "customer_id", "left")
     return _finish(joined, ["years", "region_name"], True)
@@ -287,10 +286,8 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read_table(spark, data_dir, tables.PRODUCTS).select("product_id")
         .filter(F.col("product_id").isNotNull()).distinct()
     )
-    flagged = (
-        orders.join(known_c.withColumn("c_ok", F.lit(True)), "customer_id", "left")
-        .join(known_p.withColumn("p_ok", F.lit(True)), "product_id", "left")
-    )
+    with_customer = salted_lookup(orders, known_c.withColumn("c_ok", F.lit(True)), "customer_id", "order_id")
+    flagged = salted_lookup(with_customer, known_p.withColumn("p_ok", F.lit(True)), "product_id", "order_id", detect_from=orders)
 
     def status(key: str, ok: str) -> F.Column:
         return F.when(F.col(key).isNull(), "null").when(F.col(ok).isNull(), "unknown").otherwise("ok")

@@ -115,8 +115,8 @@ class PartitionedTable:
     partition overwrite; other partitions are not touched.  Partitioning by
     landing month keeps incremental loads to the newest partitions.
 
-    Should a load empty an affected partition entirely, the whole table is
-    rewritten instead, because dynamic overwrite cannot remove a partition.
+    A partition that a load empties is overwritten with no rows, by itself,
+    because dynamic overwrite leaves partitions without new rows as they are.
     """
 
     def __init__(
@@ -182,9 +182,11 @@ class PartitionedTable:
         scope = stored.filter(in_scope).select(*self.columns)
         merged = materialize(merge(scope, rows).withColumn(self.part, self.partition_value))
         present = {r[0] for r in merged.select(self.part).distinct().collect()}
-        if set(affected) - present:
-            whole = merge(stored.select(*self.columns), rows).withColumn(self.part, self.partition_value)
-            self._write(materialize(whole), dynamic=False)
-        else:
-            self._write(merged, dynamic=True)
+        self._write(merged, dynamic=True)
+        emptied = set(affected) - present
+        for value in emptied:
+            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            merged.limit(0).drop(self.part).write.mode("overwrite").parquet(f"{self.path}/{self.part}={folder}")
+        if emptied:
+            self.spark.catalog.refreshByPath(self.path)
         self._schema = None

@@ -90,18 +90,13 @@ def running_customers_per_domain(stream: DataFrame, config: LakeConfig) -> DataF
 # ------------------------------------------------------------ append streams
 
 
-def dedup_order_stream(stream: DataFrame, config: LakeConfig, watermark: str | None = None) -> DataFrame:
+def dedup_order_stream(stream: DataFrame, config: LakeConfig) -> DataFrame:
     """Drop exact re-deliveries (equal in all columns) and append the rest to a table.
 
-    Without ``watermark`` the dedup state keeps every distinct row (exact for
-    any arrival order; use a RocksDB state store for large streams).  With one
-    (e.g. ``"7 days"``) state older than the watermark on ``landed_at`` is
-    evicted, which bounds it -- but rows arriving later than the watermark are
-    then dropped as late, so use it only for streams that arrive in landing
-    order (re-deliveries share their original ``landed_at``).
+    The state keeps every distinct row, so the result is exact for any arrival
+    order; use a RocksDB state store for large streams.
     """
-    src = stream if watermark is None else stream.withWatermark("landed_at", watermark)
-    deduped = src.dropDuplicates(list(ORDER_COLUMNS)).select(*ORDER_COLUMNS)
+    deduped = stream.dropDuplicates(list(ORDER_COLUMNS)).select(*ORDER_COLUMNS)
     path = config.bronze("orders_deduplicated")
     _append_sink(deduped, path, config.checkpoint("dedup_orders"))
     return stream.sparkSession.read.parquet(path)

@@ -29,9 +29,10 @@ def stream_parquet(
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Stream one source table file (its folder, filtered to that file name)."""
-    schema = spark.read.parquet(table_path(data_dir, table)).schema
-    return stream_parquet(spark, data_dir, schema, glob=f"{table}.parquet")
+    """Stream one source table, stored as a file or as a folder of files."""
+    path = table_path(data_dir, table)
+    # A pattern that only this path matches: the file source takes a single file by pattern, not by name.
+    return stream_parquet(spark, f"{path[:-1]}[{path[-1]}]", spark.read.parquet(path).schema)
 
 
 def run_until_drained(query: StreamingQuery) -> StreamingQuery:

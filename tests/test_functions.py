@@ -41,9 +41,9 @@ def test_full_name_propagates_null(spark):
 
 def test_order_time_forms_and_junk(spark):
     texts = [" 2024-02-29 ", "2023-12-31 23:59:59", "2023-12-31T23:59:59", "soon", "2023-02-30",
-             "31/12/2023", "", None, "2023-01-01 24:00:00", "2023-01-01 10:00:60"]
+             "31/12/2023", "", None, "2023-01-01 24:00:00", "2023-01-01 10:00:60", "2023-01-01\n"]
     years = _col(spark, texts, order_year)
-    assert years == [2024, 2023, 2023, None, None, None, None, None, None, None]
+    assert years == [2024, 2023, 2023] + [None] * 8
     times = _col(spark, texts[:3], parse_order_time)
     assert times[0] == dt.datetime(2024, 2, 29)
     assert times[1] == times[2] == dt.datetime(2023, 12, 31, 23, 59, 59)

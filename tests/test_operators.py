@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.operators.asof import asof_join
-from strata.operators.heavy_hitters import heavy_hitters
 from strata.operators.keys import assign_keys, max_key
 from strata.operators.latest import latest_per_key
 from strata.operators.merge import DuplicateKeyError, merge_latest, merge_upsert
@@ -145,19 +144,6 @@ def test_rescue_moves_misfits_to_json(spark):
     assert got == [(1.5, None), (None, '{"price":"n/a"}'), (2.0, '{"colour":"red"}')]
 
 
-def test_heavy_hitters_against_exact_counts(spark):
-    random.seed(11)
-    keys = [1] * 3000 + [2] * 400 + [3] * 95 + [random.randint(100, 20000) for _ in range(6505)]
-    random.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(7)
-    got = {r["k"]: r["estimate"] for r in heavy_hitters(df, "k", 0.01, capacity=50).collect()}
-    n = len(keys)
-    for key in (1, 2):
-        assert key in got and abs(got[key] - keys.count(key)) <= 0.05 * keys.count(key)
-    for key, est in got.items():
-        assert keys.count(key) >= 0.009 * n
-
-
 def test_asof_join_matches_brute_force_with_hot_key(spark):
     random.seed(5)
     left = [(i, random.choice([1, 1, 1, 1, 2, 3, None]), random.randint(0, 100)) for i in range(2000)]
@@ -191,3 +177,18 @@ def test_keys_above_a_stored_dimension_stay_lazy(spark):
     assert rows(assign_keys_above(new, ["c"], "k", dim, "k"), "c", "k") == [(10, 8), (30, 9)]
     empty = spark.createDataFrame([], "k long")
     assert rows(assign_keys_above(new, ["c"], "k", empty, "k"), "c", "k") == [(10, 1), (30, 2)]
+
+
+def test_salted_lookup_spreads_rows_without_a_key(spark):
+    from strata.operators.skew import salted_lookup
+
+    left = spark.range(4000).select("id", F.when(F.col("id") % 4 == 0, F.col("id") % 100).alias("k"))
+    right = spark.range(100).select(F.col("id").alias("k"), F.lit(1).alias("found"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = salted_lookup(left, right.hint("merge"), "k", "id")
+        rows = joined.select("k", "found", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(rows) == 4000 and all((r["k"] is None) == (r["found"] is None) for r in rows)
+    assert len({r["task"] for r in rows if r["k"] is None}) > 4

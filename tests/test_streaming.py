@@ -205,3 +205,13 @@ def test_incremental_pipeline_matches_full_run(spark, small_dir, lake):
     assert _rows(unchanged, *cols) == _rows(full, *cols)
     dim_inc = spark.read.table(lake.gold_table("dim_customers"))
     assert dim_inc.count() == tables.read_table(spark, small_dir, tables.CUSTOMERS).select("customer_id").distinct().count()
+
+
+def test_a_table_streams_alike_from_a_file_and_a_folder(spark, small_dir, tmp_path):
+    from strata.plans import streams
+
+    for table in ("shop_orders", "shop_customers", "shop_products"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (streams.stream_orders_by_year, streams.stream_customers_per_domain, streams.stream_quality_gate_products):
+        one, many = (sorted(map(tuple, job(spark, str(d)).drop("batch_id").collect()), key=repr) for d in (small_dir, tmp_path))
+        assert one == many and one
