@@ -46,8 +46,11 @@ class LakeConfig:
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str, **kwargs) -> LakeConfig:
-        """A lake in a new folder below the session's shared work root."""
-        return cls(root=new_run_dir(spark, job), **kwargs)
+        """A lake in a new folder below the session's shared work root, with catalog schemas of its own."""
+        root = new_run_dir(spark, job)
+        run = root.rsplit("-", 1)[-1]
+        names = {f"{layer}_schema": f"{layer}_{run}" for layer in ("bronze", "silver", "gold")}
+        return cls(root=root, **(names | kwargs))
 
     def landing(self, dataset: str) -> str:
         return f"{self.root}/landing/{dataset}"

@@ -11,8 +11,6 @@ from strata.plans.common import current_orders
 from strata.session import store
 from strata.sources import tables
 
-REMOVALS = "shop_customer_removals"
-
 
 def account_survivors(removals: DataFrame) -> DataFrame:
     """``account``, ``survivor_id`` and ``accounts`` (size of the group) for every account in a merge.
@@ -34,7 +32,7 @@ def account_survivors(removals: DataFrame) -> DataFrame:
 
 def customer_sales_after_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and sales per surviving customer; orders are added up per account before they meet the merges."""
-    survivors = store(account_survivors(tables.read_table(spark, data_dir, REMOVALS)), "account-survivors")
+    survivors = store(account_survivors(tables.read_table(spark, data_dir, tables.REMOVALS)), "account-survivors")
     orders = current_orders(tables.read_table(spark, data_dir, tables.ORDERS), ["customer_id", "total_amount"])
     per_account = orders.where("customer_id IS NOT NULL").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum(to_money("total_amount")).alias("sales")

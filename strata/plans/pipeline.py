@@ -33,18 +33,23 @@ from strata.streaming.sources import run_until_drained, stream_parquet
 
 
 def stream_silver(spark: SparkSession, config: LakeConfig, dataset: str) -> DataFrame:
-    """Append the bronze rows no earlier run cleaned to the silver table (row-wise, no shuffle)."""
+    """Append the bronze rows no earlier run cleaned to the silver table (row-wise, no shuffle).
+
+    The stream has a folder of its own, so a full run, which overwrites silver,
+    leaves its log alone and the modes can follow each other in any order.
+    """
+    path = config.silver(f"streamed/{dataset}")
     bronze = stream_parquet(spark, config.bronze(dataset), spark.read.parquet(config.bronze(dataset)).schema)
     query = (
         CLEANERS[dataset](bronze).writeStream.format("parquet").outputMode("append")
-        .option("path", config.silver(dataset))
+        .option("path", path)
         .option("checkpointLocation", config.checkpoint(f"silver_{dataset}"))
         .trigger(availableNow=True)
         .start()
     )
     run_until_drained(query)
     ensure_schema(spark, config.silver_schema)
-    register_table(spark, config.silver_table(dataset), config.silver(dataset))
+    register_table(spark, config.silver_table(dataset), path)
     return spark.read.table(config.silver_table(dataset))
 
 
@@ -85,7 +90,7 @@ def run_medallion(spark: SparkSession, config: LakeConfig, incremental: bool = F
     new_orders = stream_parquet(spark, config.bronze("orders"), bronze["orders"].schema).drop("_rescued_data")
     jobs.fact_order_stream(new_orders, config, dim_customers, dim_products)
     repair_fact_keys(spark, config, silver["orders"], dim_customers, dim_products)
-    return fact_table(spark, config).read()
+    return fact_table(spark, config).read().select(*FACT_COLUMNS)
 
 
 def reconcile(spark: SparkSession, config: LakeConfig) -> DataFrame:

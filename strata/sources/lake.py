@@ -33,10 +33,14 @@ def ensure_schema(spark: SparkSession, schema: str, location: str | None = None)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{where}'")
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Point catalog table ``name`` (``schema.table``) at the Parquet folder ``path``."""
+def register_table(spark: SparkSession, name: str, path: str, nested: bool = False) -> None:
+    """Point catalog table ``name`` (``schema.table``) at the Parquet folder ``path``.
+
+    ``nested`` takes the files of all folders below it, whose names are not columns.
+    """
+    options = "OPTIONS (recursiveFileLookup 'true') " if nested else ""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {name} USING parquet {options}LOCATION '{path}'")
     spark.catalog.refreshTable(name)
 
 

@@ -9,6 +9,8 @@ CUSTOMERS = "shop_customers"
 PRODUCTS = "shop_products"
 REGIONS = "shop_regions"
 LANDING_LINES = "landing_lines"
+REMOVALS = "shop_customer_removals"
+DELIVERIES = "order_deliveries"
 
 # Dataset name used inside the lake for each source table.
 DATASET_OF = {ORDERS: "orders", CUSTOMERS: "customers", PRODUCTS: "products", REGIONS: "regions"}

@@ -13,7 +13,10 @@ metadata log, so readers of the bronze folder never see partial batches.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +25,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from pyspark.sql.utils import AnalysisException
 
 from strata.config import LakeConfig
-from strata.operators.rescue import RESCUE_COLUMN, rescue_to_schema
+from strata.operators.rescue import RESCUE_COLUMN, fit_exactly, rescue_to_schema
 from strata.sources.lake import ensure_schema, register_table
 from strata.sources.landing_lines import csv_records, csv_short, json_rejects, parse_csv_records, parse_json_lines
 from strata.streaming.sources import run_until_drained, stream_parquet
@@ -135,7 +138,7 @@ def bronze_count(spark: SparkSession, config: LakeConfig, dataset: str) -> DataF
     return spark.read.parquet(config.bronze(dataset)).agg(F.count(F.lit(1)).alias("rows"))
 
 
-# ---------------------------------------------------------------- JSON-lines and CSV landing files
+# ---------------------------------------------------------------- files read one by one
 
 # Fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = StructType([
@@ -146,6 +149,52 @@ BINARY_FILE_SCHEMA = StructType([
 ])
 
 
+def ingest_changing_files(
+    spark: SparkSession, config: LakeConfig, dataset: str, schema: str, max_files_per_trigger: int = 1000
+) -> DataFrame:
+    """Ingest Parquet landing files, at any depth, whose column types change between deliveries.
+
+    The stream carries file names only.  Each batch groups its new files by the
+    schema in their footers, reads every group with its own, and fits the rows
+    to ``schema``, a DDL string (see :func:`strata.operators.rescue.fit_exactly`), so no file
+    blocks the others.  A batch owns one folder of the raw table, written anew
+    if the batch is replayed.
+    """
+    raw, name, wanted = config.bronze(dataset), config.bronze_table(dataset), StructType.fromDDL(schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        def reader():
+            return batch.sparkSession.read.option("recursiveFileLookup", "true")
+
+        paths = [row["path"] for row in batch.collect()]
+        with ThreadPoolExecutor(16) as pool:
+            footers = list(pool.map(lambda path: reader().parquet(path).schema.json(), paths))
+        alike = defaultdict(list)
+        for path, footer in zip(paths, footers):
+            alike[footer].append(path)
+        parts = [
+            fit_exactly(reader().schema(StructType.fromJson(json.loads(footer))).parquet(*some), wanted)
+            for footer, some in alike.items()
+        ]
+        if parts:
+            reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(f"{raw}/{batch_id:08d}")
+
+    query = (
+        spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .load(config.landing(dataset)).select("path").writeStream
+        .option("checkpointLocation", config.checkpoint(f"ingest_changing_{dataset}"))
+        .foreachBatch(apply)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_drained(query)
+    ensure_schema(spark, config.bronze_schema)
+    register_table(spark, name, raw, nested=True)
+    return spark.read.table(name)
+
+
 def landing_file_lines(spark: SparkSession, landing: str) -> DataFrame:
     """Stream landing text files as ``(source_file, line_no, body, landed_at)`` rows.
 

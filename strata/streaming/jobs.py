@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from strata.config import LakeConfig
 from strata.functions import email_domain, lateness_days, order_year, parse_order_time, to_money
@@ -22,19 +23,15 @@ from strata.operators.latest import latest_per_key
 from strata.operators.merge import merge_latest, merge_upsert
 from strata.operators.quality import KEPT, expect_all_or_drop
 from strata.operators.scd import touched_history
-from strata.plans.common import ORDER_COLUMNS, ORDER_TIEBREAK, PRODUCT_RULES
+from strata.plans.common import ORDER_COLUMNS, ORDER_TIEBREAK, PRODUCT_RULES, passes_rules
 from strata.plans.dimensions import CUSTOMER_KEY
-from strata.plans.facts import LANDING_MONTH, fact_rows, fact_table, landing_month
+from strata.plans.facts import FACT_COLUMNS, LANDING_MONTH, fact_rows, fact_table, landing_month
 from strata.plans.products import product_history
 from strata.plans.silver import clean_orders, clean_products
 from strata.sources.lake import PartitionedTable, VersionedTable, ensure_schema
 from strata.streaming.sources import run_until_drained
 
 LATE_ALERT_DAYS = 60
-# The fact carries dimension keys instead of business keys, so its tiebreak uses them.
-FACT_TIEBREAK = (
-    "landed_at", "source_file", "total_amount", "quantity", "DimCustomerKey", "DimProductKey", "channel", "order_date",
-)
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -49,7 +46,7 @@ def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int],
     run_until_drained(query)
 
 
-def _append_sink(stream: DataFrame, path: str, checkpoint: str) -> None:
+def _append_sink(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     query = (
         stream.writeStream.format("parquet")
         .outputMode("append")
@@ -58,7 +55,7 @@ def _append_sink(stream: DataFrame, path: str, checkpoint: str) -> None:
         .trigger(availableNow=True)
         .start()
     )
-    run_until_drained(query)
+    return run_until_drained(query)
 
 
 def _complete_into(table: VersionedTable, stream: DataFrame, checkpoint: str) -> DataFrame:
@@ -140,10 +137,10 @@ def fact_order_stream(stream: DataFrame, config: LakeConfig, dim_customers: Data
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         rows = fact_rows(clean_orders(batch), dim_customers, dim_products)
-        table.upsert(rows, ["order_id"], lambda stored, new: merge_latest(stored, new, ["order_id"], FACT_TIEBREAK))
+        table.upsert(rows, ["order_id"], lambda stored, new: merge_latest(stored, new, ["order_id"], ORDER_TIEBREAK))
 
     _run(stream, config.checkpoint("fact_orders"), apply)
-    return table.read()
+    return table.read().select(*FACT_COLUMNS)
 
 
 def customer_dimension_stream(stream: DataFrame, config: LakeConfig) -> DataFrame:
@@ -204,6 +201,19 @@ def quality_gate_stream(stream: DataFrame, config: LakeConfig, rules: dict[str,
     return staging
 
 
+def stage_appended_products(spark: SparkSession, table: str, config: LakeConfig) -> tuple[int, int, int]:
+    """Append the valid rows that a named table gained since the last run to a staging table.
+
+    Returns the rows read, the rows staged, and the rows in staging.
+    """
+    path = config.silver("appended_products")
+    valid = passes_rules(PRODUCT_RULES)
+    stream = spark.readStream.table(table).observe("appended", F.count(F.lit(1)).alias("read"), F.count_if(valid).alias("staged"))
+    query = _append_sink(stream.where(valid), path, config.checkpoint("appended_products"))
+    seen = [p.observedMetrics["appended"] for p in query.recentProgress if "appended" in p.observedMetrics]
+    return sum(s["read"] for s in seen), sum(s["staged"] for s in seen), spark.read.parquet(path).count()
+
+
 def read_staged(spark: SparkSession, staging: str, streaming: bool, schema=None) -> DataFrame:
     reader = spark.readStream.schema(schema) if streaming else spark.read
     return reader.option("recursiveFileLookup", "true").parquet(staging)

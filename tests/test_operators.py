@@ -17,7 +17,7 @@ from strata.operators.merge import DuplicateKeyError, merge_latest, merge_upsert
 from strata.operators.numbering import number_rows
 from strata.operators.quality import expect_all_or_drop, failure_counts
 from strata.operators.ranking import DENSE, RANK, ROW_NUMBER, rank_within
-from strata.operators.rescue import rescue_to_schema
+from strata.operators.rescue import fit_exactly, rescue_to_schema
 from strata.operators.scd import ConflictingVersionsError, scd_type1, scd_type2
 
 UTC = dt.timezone.utc
@@ -192,3 +192,21 @@ def test_salted_lookup_spreads_rows_without_a_key(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert len(rows) == 4000 and all((r["k"] is None) == (r["found"] is None) for r in rows)
     assert len({r["task"] for r in rows if r["k"] is None}) > 4
+
+
+def test_values_fit_another_type_only_if_nothing_changes(spark):
+    from pyspark.sql.types import StructType
+
+    schema = StructType.fromDDL("id int, day string, amount double, quantity bigint")
+    # Made-up values around the limits of whole numbers and doubles.
+    rows = [(1, 3, 3.0), (2, 2**53 + 1, 2.5), (3, 2**63 - 1, 2.0**63), (4, None, float("nan")), (5, -(2**60), -1e30)]
+    got = fit_exactly(spark.createDataFrame(rows, "id int, amount bigint, quantity double"), schema)
+    assert [r["amount"] for r in got.collect()] == [3.0, None, None, None, -(2.0**60)]
+    assert [r["quantity"] for r in got.collect()] == [3, None, None, None, None]
+    assert got.collect()[1]["_rescued_data"] == '{"amount":9007199254740993,"quantity":2.5}'
+    assert got.collect()[0]["_rescued_data"] is None
+
+    texts = spark.sql("SELECT 1 id, DATE '2024-02-03' day, '3' quantity, 'x' coupon UNION ALL SELECT 2, NULL, NULL, NULL")
+    assert [tuple(r) for r in fit_exactly(texts, schema).collect()] == [
+        (1, None, None, None, '{"coupon":"x","day":"2024-02-03","quantity":"3"}'), (2, None, None, None, None),
+    ]

@@ -215,3 +215,49 @@ def test_a_table_streams_alike_from_a_file_and_a_folder(spark, small_dir, tmp_pa
     for job in (streams.stream_orders_by_year, streams.stream_customers_per_domain, streams.stream_quality_gate_products):
         one, many = (sorted(map(tuple, job(spark, str(d)).drop("batch_id").collect()), key=repr) for d in (small_dir, tmp_path))
         assert one == many and one
+
+
+def test_full_and_incremental_runs_can_follow_each_other(spark, small_dir, lake):
+    def land(wave):
+        for table, dataset in tables.DATASET_OF.items():
+            rows = tables.read_table(spark, small_dir, table)
+            key = rows.columns[0]
+            rows.where(F.pmod(F.xxhash64(key), F.lit(2)) == wave).write.parquet(f"{lake.landing(dataset)}/wave{wave}")
+
+    land(0)
+    run_medallion(spark, lake, incremental=True)
+    run_medallion(spark, lake)
+    land(1)
+    mixed = run_medallion(spark, lake, incremental=True)
+    want = _rows(mixed, *mixed.columns)
+    assert len(want) == tables.read_table(spark, small_dir, tables.ORDERS).select("order_id").distinct().count()
+    assert _rows(run_medallion(spark, lake), *mixed.columns) == want
+
+
+def test_tied_fact_records_do_not_depend_on_batches(spark, lake):
+    # Made-up records that differ in their customer alone; the higher customer has the lower key.
+    order = "order_id long, customer_id long, product_id long, order_date string, total_amount double, quantity long, channel string, source_file string, landed_at timestamp"
+    landed = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    for customer in (2, 1):
+        _land(spark, [(7, customer, None, "2024-04-30", 1.0, 1, "web", "f", landed)], order, lake.landing("orders"))
+    customers = spark.createDataFrame([(1, 5), (2, 1)], "customer_id long, DimCustomerKey long")
+    products = spark.createDataFrame([], "product_id long, is_current boolean")
+    raw = spark.read.option("recursiveFileLookup", "true").parquet(lake.landing("orders"))
+    for files in (1, 10):
+        config = LakeConfig(root=f"{lake.root}/by-{files}")
+        stream = stream_parquet(spark, lake.landing("orders"), raw.schema, max_files_per_trigger=files, recursive=True)
+        assert _rows(jobs.fact_order_stream(stream, config, customers, products), "order_id", "DimCustomerKey") == [(7, 1)]
+
+
+def test_files_with_other_types_do_not_block_an_ingest(spark, lake):
+    from strata.streaming.ingest import ingest_changing_files
+
+    schema = "id long, amount double"
+    # Made-up deliveries: a number, then text in its place, in folders of different depth.
+    _land(spark, [(1, 1.5)], "id long, amount double", lake.landing("orders"))
+    _land(spark, [(2, "many")], "id long, amount string", f"{lake.landing('orders')}/2024/05")
+    want = [(1, 1.5, None), (2, None, '{"amount":"many"}')]
+    for _ in range(2):
+        assert _rows(ingest_changing_files(spark, lake, "orders", schema), "id", "amount", "_rescued_data") == want
+    _land(spark, [(3, 4)], "id long, amount long", lake.landing("orders"))
+    assert _rows(ingest_changing_files(spark, lake, "orders", schema), "id", "amount", "_rescued_data") == [*want, (3, 4.0, None)]
