@@ -4,10 +4,12 @@ Benchmark items are cut into passages and weighted by TF-IDF, with document
 frequencies from the whole corpus.  A randomised singular value decomposition,
 computed in two distributed passes over the passages, gives a latent space in
 which passages are told apart.  Windows of every document are folded into it and
-compared with all passages by cosine; most windows are ruled out before, as they
+compared by cosine with the passages of about their own length, so that the text
+around a short item does not hide it; most windows are ruled out before, as they
 hold too little of the weight that any passage needs.  Each candidate is then
 checked word by word: the longest common subsequence must cover most of the
-item, and most of its last sentence, which holds the answer.
+item, and most of its last sentence, which holds the answer.  So is each place
+that has one of an item's rarest words, so no verbatim copy is ever missed.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import re
 import string
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +31,16 @@ WINDOW = 32
 STRIDE = 8
 LATENT = 128
 MIN_COSINE = 0.5
+# Wherever one of this many rarest words of an item occurs, the item is looked for without regard to cosines.
+ANCHORS = 3
 MIN_WEIGHT_SHARE = 0.4
 MIN_ITEM_SHARE = 0.6
 MIN_ANSWER_SHARE = 0.6
 # Items searched for in one pass over the documents; more take more passes.
 ITEMS_PER_PASS = 20_000
 _EDGES = string.punctuation + "«»“”„‘’¿¡…–—"
+# Ids of words that no item holds, and of punctuation by itself, which is no word.
+_UNKNOWN, _NO_WORD = -1, -2
 
 
 def words_of(text: str) -> list[str]:
@@ -61,6 +68,16 @@ def common_share(item: np.ndarray, words: np.ndarray) -> float:
     return 1 - row.bit_count() / len(item)
 
 
+class Group(NamedTuple):
+    """Passages of about one length, compared with windows of ``width`` words."""
+
+    width: int
+    items: np.ndarray
+    latent: np.ndarray
+    lengths: np.ndarray
+    least_energy: float
+
+
 class Index:
     """What a task needs to search its documents: vocabulary, weights, latent passages, items."""
 
@@ -74,8 +91,8 @@ class Index:
         self.passages = [(i, ids[a:b]) for i, ids in enumerate(self.items) for a, b in spans(len(ids))]
 
     def ids(self) -> Memo:
-        """Word to id; -1 for words that no item holds."""
-        return Memo(lambda word: self.vocabulary.get(word.strip(_EDGES), -1))
+        """Word to id, or one of the two ids below 0."""
+        return Memo(lambda word: self.vocabulary.get(bare, _UNKNOWN) if (bare := word.strip(_EDGES)) else _NO_WORD)
 
     def weigh(self, frequencies: np.ndarray, documents: int) -> None:
         # Squared, so that a few rare words outweigh many common ones; the last entry is for id -1.
@@ -84,37 +101,56 @@ class Index:
     def place(self, axes: np.ndarray) -> None:
         """Fold the passages into the latent space."""
         self.axes = np.vstack([axes * self.weights[:-1, None], np.zeros(axes.shape[1])]).astype("f4")
-        self.latent = np.array([self.axes[ids].sum(axis=0) for _, ids in self.passages], "f4")
-        self.lengths = np.linalg.norm(self.latent, axis=1) + 1e-9
+        latent = np.array([self.axes[ids].sum(axis=0) for _, ids in self.passages], "f4")
+        lengths = np.linalg.norm(latent, axis=1) + 1e-9
         # A document with the whole item holds its weightiest passage, so a window needs a share of that.
         weightiest: dict[int, float] = {}
         for item, ids in self.passages:
             weightiest[item] = max(weightiest.get(item, 0.0), float((self.weights[ids] ** 2).sum()))
-        self.least_energy = MIN_WEIGHT_SHARE * min(weightiest.values())
+        widths = np.array([-(-len(ids) // STRIDE) * STRIDE for _, ids in self.passages])
+        self.groups = []
+        for width in np.unique(widths).tolist():
+            rows = np.flatnonzero(widths == width)
+            items = np.array([self.passages[row][0] for row in rows])
+            self.groups.append(Group(width, items, latent[rows], lengths[rows], MIN_WEIGHT_SHARE * min(weightiest[i] for i in items.tolist())))
+        self.anchors: dict[int, list[int]] = {}
+        for item, ids in enumerate(self.items):
+            words = np.unique(ids)
+            for word in words[np.argsort(-self.weights[words], kind="stable")[:ANCHORS]].tolist():
+                self.anchors.setdefault(word, []).append(item)
+        self.anchored = np.zeros(len(self.weights), bool)
+        self.anchored[list(self.anchors)] = True
+
+    def candidates(self, ids: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Places in a document, and the items that may be there."""
+        for place in np.flatnonzero(self.anchored[ids]).tolist():
+            for item in self.anchors[int(ids[place])]:
+                yield place, item
+        energy = np.concatenate([[0.0], np.cumsum(self.weights[ids].astype("f8") ** 2)])
+        padded = np.append(ids, np.full(WINDOW, _UNKNOWN, ids.dtype))
+        for width, items, latent, lengths, least_energy in self.groups:
+            step = 2 * width * STRIDE // WINDOW
+            starts = np.arange(0, max(len(ids) - width, 0) + step, step)
+            starts = starts[(starts == 0) | (starts < len(ids))]
+            starts = starts[energy[np.minimum(starts + width, len(ids))] - energy[starts] >= least_energy]
+            if len(starts):
+                points = self.axes[padded[starts[:, None] + np.arange(width)]].sum(axis=1)
+                near = points @ latent.T
+                hits = (near >= MIN_COSINE * np.linalg.norm(points, axis=1)[:, None] * lengths) & (near >= MIN_WEIGHT_SHARE * lengths**2)
+                windows, passages = np.nonzero(hits)
+                yield from zip(starts[windows].tolist(), items[passages].tolist())
 
     def search(self, ids: np.ndarray) -> Iterator[tuple]:
         """(item id, share of the item, share of the answer) for the items that a document holds."""
         if not len(ids):
             return
-        energy = np.concatenate([[0.0], np.cumsum(self.weights[ids].astype("f8") ** 2)])
-        starts = np.arange(0, max(len(ids) - WINDOW, 0) + 2 * STRIDE, 2 * STRIDE)
-        starts = starts[(starts == 0) | (starts < len(ids))]
-        starts = starts[energy[np.minimum(starts + WINDOW, len(ids))] - energy[starts] >= self.least_energy]
-        if not len(starts):
-            return
-        padded = np.append(ids, np.full(WINDOW, -1, ids.dtype))
-        points = self.axes[padded[starts[:, None] + np.arange(WINDOW)]].sum(axis=1)
-        near = points @ self.latent.T
-        lengths = np.linalg.norm(points, axis=1)[:, None]
-        hits = (near >= MIN_COSINE * self.lengths * lengths) & (near >= MIN_WEIGHT_SHARE * self.lengths**2)
         found: dict[int, tuple[float, float]] = {}
-        for window, passage in zip(*np.nonzero(hits)):
-            start, item = int(starts[window]), self.passages[passage][0]
+        for start, item in self.candidates(ids):
             if item not in found:
                 wanted = self.items[item]
                 around = ids[max(0, start - len(wanted)) : start + WINDOW + len(wanted)]
-                share, answer = common_share(wanted, around), common_share(self.answers[item], around)
-                if share >= MIN_ITEM_SHARE and answer >= MIN_ANSWER_SHARE:
+                share = common_share(wanted, around)
+                if share >= MIN_ITEM_SHARE and (answer := common_share(self.answers[item], around)) >= MIN_ANSWER_SHARE:
                     found[item] = share, answer
         for item, (share, answer) in found.items():
             yield self.item_ids[item], share, answer
@@ -160,7 +196,7 @@ def _document_frequencies(docs: DataFrame, index: Index) -> tuple[np.ndarray, in
         for batch in batches:
             for text in batch.column(0):
                 seen = set(map(ids.__getitem__, (text.as_py() or "").lower().split()))
-                seen.discard(-1)
+                seen -= {_UNKNOWN, _NO_WORD}
                 counts[list(seen)] += 1
                 counts[size] += 1
         yield pa.RecordBatch.from_pydict({"word": np.flatnonzero(counts), "n": counts[counts > 0]})
@@ -203,7 +239,7 @@ def _searcher(shared):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = np.array(list(map(ids.__getitem__, (text.as_py() or "").lower().split())), "i4")
-                rows += [(doc_id, *hit) for hit in index.search(words)]
+                rows += [(doc_id, *hit) for hit in index.search(words[words != _NO_WORD])]
             if rows:
                 yield pa.RecordBatch.from_pydict(dict(zip(("doc_id", "item_id", "item_share", "answer_share"), map(list, zip(*rows)))))
 

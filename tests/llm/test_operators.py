@@ -232,6 +232,18 @@ def test_leaks_are_found_verbatim_and_reworded(spark, docs, texts, nothing):
     assert decontaminate.find_leaks(nothing, benchmark).count() == decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_among_rarer_words(spark):
+    """Verbatim items of 15 common words, between rarer words of other items, against a plain search."""
+    rng = random.Random(8)
+    rare = ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(600)]
+    items = [(i, " ".join(rng.choices(WORDS, k=15))) for i in range(30)] + [(100 + i, " ".join(rare[i * 30 : i * 30 + 30])) for i in range(20)]
+    around = lambda: " ".join(rng.sample(rare, 40))
+    rows = [(i, f"{around()} {items[i % 30][1].replace(' ', ' - ', i % 2)} {around()}") for i in range(240)]
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")).collect()}
+    want = {(doc, item) for doc, text in rows for item, wanted in items if wanted in text.replace(" - ", " ")}
+    assert len(want) >= 240 and want <= found
+
+
 def test_importance_sample_prefers_the_target(spark, docs, labels, nothing):
     rows = [(i, " ".join(random.Random(i).choices(WORDS[:8] if i % 2 else WORDS[8:], k=50)), i % 2) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
