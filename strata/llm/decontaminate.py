@@ -129,7 +129,7 @@ class Index:
         energy = np.concatenate([[0.0], np.cumsum(self.weights[ids].astype("f8") ** 2)])
         padded = np.append(ids, np.full(WINDOW, _UNKNOWN, ids.dtype))
         for width, items, latent, lengths, least_energy in self.groups:
-            step = 2 * width * STRIDE // WINDOW
+            step = width * STRIDE // WINDOW
             starts = np.arange(0, max(len(ids) - width, 0) + step, step)
             starts = starts[(starts == 0) | (starts < len(ids))]
             starts = starts[energy[np.minimum(starts + width, len(ids))] - energy[starts] >= least_energy]

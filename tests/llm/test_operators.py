@@ -244,6 +244,18 @@ def test_short_items_are_found_among_rarer_words(spark):
     assert len(want) >= 240 and want <= found
 
 
+def test_reworded_items_are_found_at_every_offset(spark):
+    """Items of 32 words, 12 of them replaced, at every offset to the windows."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(960)]
+    items = [(i, " ".join(words[i * 32 : i * 32 + 32])) for i in range(30)]
+    replaced = {k * 32 // 12 for k in range(12)}
+    reworded = lambda text: [rng.choice(words) if k in replaced else w for k, w in enumerate(text.split())]
+    rows = [(i, " ".join(rng.sample(words, 40 + i // 30) + reworded(items[i % 30][1]) + rng.sample(words, 60))) for i in range(480)]
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")).collect()}
+    assert found == {(i, i % 30) for i in range(480)}
+
+
 def test_importance_sample_prefers_the_target(spark, docs, labels, nothing):
     rows = [(i, " ".join(random.Random(i).choices(WORDS[:8] if i % 2 else WORDS[8:], k=50)), i % 2) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
