@@ -126,11 +126,16 @@ def links(values: np.ndarray, names: np.ndarray, max_bits: int) -> Iterator[tupl
         flips = [sum(1 << i for i in bits) for n in range((max_bits + 1) // 2 + 1) for bits in combinations(range(64), n)]
         met = (values[None, :] ^ np.array(flips, "u8")[:, None]).ravel()
         order = np.argsort(met, kind="stable")
-        same = np.flatnonzero(met[order][1:] == met[order][:-1])
-        a, b = order[same] % len(values), order[same + 1] % len(values)
-        if max_bits % 2:  # an odd limit is one bit less than two half ways can bridge
-            near = np.bitwise_count(values[a] ^ values[b]) <= max_bits
-            a, b = a[near], b[near]
+        equal = met[order][1:] == met[order][:-1]
+        same = np.flatnonzero(equal)
+        a, b = order[same], order[same + 1]
+        if max_bits % 2:
+            # Half ways differ by a bit: all link to the value with the fewest flips, which sorts first, if it has the shorter way.
+            firsts = np.flatnonzero(np.append(True, ~equal))
+            a = order[firsts[np.searchsorted(firsts, same, side="right") - 1]]
+            short = a < len(values) * sum(flip.bit_count() <= max_bits // 2 for flip in flips)
+            a, b = a[short], b[short]
+        a, b = a % len(values), b % len(values)
     least = _least_linked(len(values), a, b)
     linked = np.flatnonzero(least != np.arange(len(values)))
     yield names[linked], names[least[linked]]

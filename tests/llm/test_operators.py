@@ -142,6 +142,14 @@ def test_shards_lose_no_link(spread, max_bits):
     assert (simhash._least_linked(len(values), a, b) == simhash._least_linked(len(values), all_a, all_b)).all()
 
 
+@pytest.mark.parametrize("max_bits", [1, 2, 3])
+def test_full_cube_is_one_component(max_bits):
+    """All values of 11 bits: each has neighbours one bit away, and no ball divides them."""
+    values = np.arange(1 << 11, dtype="u8")
+    a, b = (np.concatenate(x) for x in zip(*simhash.links(values, np.arange(len(values)), max_bits)))
+    assert not simhash._least_linked(len(values), a, b).any()
+
+
 def test_line_dedup_by_definition(docs, texts, nothing):
     fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     holders = defaultdict(set)
