@@ -30,6 +30,7 @@ MAX_TRAINING_DOCUMENTS = 40_000
 REJECT_FROM = 0.7
 # An insult stem's documents are toxic at least this often.
 MIN_TOXIC_SHARE = 0.9
+# Shorter words count whole.
 STEM_CHARS = (4, 12)
 
 THREATS = "kill hurt destroy stab shoot tuer frapper détruire töten schlagen vernichten matar golpear destruir".split()
@@ -42,6 +43,10 @@ _EDGES = string.punctuation + "«»“”„‘’¿¡…–—"
 _CLAUSE_ENDS = tuple(".!?;:,")
 
 
+def stem_lengths(word: str) -> range:
+    return range(min(len(word), STEM_CHARS[0]), min(len(word), STEM_CHARS[1]) + 1)
+
+
 class Transducer(NamedTuple):
     """Reads classes from state 0; a missing move stays.  The end state gives the clause's factor."""
 
@@ -111,8 +116,10 @@ def learn_stems(training: DataFrame) -> dict[str, float]:
     if not 0 < bad < total:
         return {}
     least, most = STEM_CHARS
-    cuts = F.sequence(F.lit(least), F.least(F.char_length("word"), F.lit(most)))
-    words = _count(training, lambda word: (word,)).withColumnRenamed("stem", "word").where(F.char_length("word") >= least)
+    cuts = F.sequence(F.least(F.char_length("word"), F.lit(least)), F.least(F.char_length("word"), F.lit(most)))
+    # Short words with a class of their own, such as "you", keep it however often they stand next to insults.
+    known = [word for word in THREATS + TARGETS + NEGATIONS + REPORTS if len(word) < least]
+    words = _count(training, lambda word: (word,)).withColumnRenamed("stem", "word").where((F.col("word") != "") & ~F.col("word").isin(known))
     stems = words.select(F.explode(cuts).alias("n"), "word", "clean", "toxic").groupBy(F.expr("substring(word, 1, n)").alias("stem"))
     stems = materialize(stems.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     usual, size = bad / total, stems.count()
@@ -123,7 +130,7 @@ def learn_stems(training: DataFrame) -> dict[str, float]:
         return dict(counts.where((share >= MIN_TOXIC_SHARE) & (surprise > float(np.log(size * 20)))).select("stem", share).collect())
 
     candidates = marked(stems)
-    found = marked(_count(training, lambda word: tuple(word[:n] for n in range(least, min(len(word), most) + 1) if word[:n] in candidates)))
+    found = marked(_count(training, lambda word: tuple(word[:n] for n in stem_lengths(word) if word[:n] in candidates)))
     return {stem: share for stem, share in found.items() if not any(stem[:n] in found for n in range(least, len(stem)))}
 
 
@@ -139,7 +146,7 @@ class Grammar:
     def _symbol(self, word: str) -> str:
         """The word's class, in upper case if the clause ends with it."""
         bare = word.strip(_EDGES)
-        insult = any(bare[:n] in self.stems for n in range(STEM_CHARS[0], min(len(bare), STEM_CHARS[1]) + 1))
+        insult = any(bare[:n] in self.stems for n in stem_lengths(bare))
         symbol = INSULT if insult else self.classes.get(bare, OTHER)
         return symbol.upper() if word.endswith(_CLAUSE_ENDS) else symbol
 

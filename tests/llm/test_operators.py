@@ -219,6 +219,15 @@ def test_toxicity_on_held_out_rows(spark, docs, nothing):
     assert toxicity.toxicity_scores(nothing, table.limit(0)).count() == 0
 
 
+def test_short_insults_are_learned(spark):
+    """Insults of two and three letters, in rows that are made up for the test."""
+    rows = [(i, sentence(i) + (f" you {('zug', '漢字')[i % 8 // 4]}!" if i % 4 == 0 else " zugabe."), int(i % 4 == 0)) for i in range(900)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    assert set(toxicity.learn_stems(table)) == {"zug", "漢字"}
+    scores = {i: r["score"] for i, r in by_id(toxicity.toxicity_scores(table, table)).items()}
+    assert all((scores[i] >= toxicity.REJECT_FROM) == bool(toxic) for i, _, toxic in rows)
+
+
 def test_clauses_weigh_attacks():
     score = toxicity.Grammar({"grob": 1.0}).strength
     assert score("you grobnik") > score("a grobnik") > score("not a grobnik") > 0
