@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, decontaminate, hash_ring, importance, line_dedup, quality_cutoffs, simhash, token_blocks, toxicity
+from strata.llm import byte_bpe, decontaminate, hash_ring, importance, line_dedup, near_sets, quality_cutoffs, simhash, token_blocks, toxicity
 from strata.session import new_run_dir
 from strata.sources.tables import read_table
 
@@ -74,3 +74,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document, how many go as shared with others, and a digest of what stays."""
     return line_dedup.line_report(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of every document by the word pairs it shares with others, and which document of each class stays."""
+    return near_sets.near_duplicate_sets(read_table(spark, data_dir, "documents"), shingle_words=2)
