@@ -21,23 +21,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(text: Column, first: int, chars: int = 2) -> Column:
-    """A number at a fixed place; 0 where the text ends before it."""
-    return F.coalesce(F.substring(text, first, chars).try_cast("int"), F.lit(0))
-
-
 def parse_order_time(text: Column | str) -> Column:
     """Parse order-date text to a UTC timestamp, NULL when it does not parse."""
     t = F.trim(_col(text))
-    seconds = _part(t, 18).cast("decimal(8,6)")
-    ts = F.try_make_timestamp(_part(t, 1, 4), _part(t, 6), _part(t, 9), _part(t, 12), _part(t, 15), seconds, F.lit("UTC"))
-    # The pattern is tested once; all accepted layouts have their parts in the same places.
-    return F.when(t.rlike(ORDER_TIME_PATTERN), ts)
+    full = F.concat(F.when(F.length(t) == 10, F.concat(t, F.lit(" 00:00:00"))).otherwise(t), F.lit("Z"))
+    return F.when(t.rlike(ORDER_TIME_PATTERN), full.try_cast("timestamp"))
 
 
 def order_year(text: Column | str) -> Column:
     """Calendar year (UTC) of order-date text; NULL when the text does not parse."""
-    return F.when(parse_order_time(text).isNotNull(), _part(F.trim(_col(text)), 1, 4))
+    return F.when(parse_order_time(text).isNotNull(), F.substring(F.trim(_col(text)), 1, 4).cast("int"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -7,8 +7,9 @@ gets the next surrogate key (in business-key order) and both dates set to the
 load time.  Keys missing from the load are left alone (no deletes).
 
 Type 2 (``scd_type2``): one row per version.  Rows are ordered by a sequence
-column per key; duplicates of a (key, sequence) collapse (conflicting ones are
-an error); a row equal to the previous kept version in the tracked columns
+column per key; duplicates of a (key, sequence) collapse, and rows that
+contradict each other there are left out, as nobody can tell which is right;
+a row equal to the previous kept version in the tracked columns
 (NULL equals NULL) is dropped.  Each kept version gets ``valid_from`` (its
 sequence), ``valid_to`` (the next kept version's sequence, NULL while open) and
 ``is_current``.  The result depends only on the set of rows, never on the order
@@ -28,10 +29,6 @@ from strata.operators.keys import assign_keys, assign_keys_above
 from strata.operators.merge import merge_upsert
 
 
-class ConflictingVersionsError(ValueError):
-    """Two different rows share one business key and sequence value."""
-
-
 def scd_type1(
     dim: DataFrame | None,
     source: DataFrame,
@@ -63,21 +60,33 @@ def scd_type1(
     return merge_upsert(dim, updates.select(*dim.columns), [surrogate], check=False)
 
 
-def one_row_per_version(
-    changes: DataFrame, keys: Sequence[str], sequence: str, tracked: Sequence[str], check: bool = True
-) -> DataFrame:
-    """Collapse rows equal on (keys, sequence); fail if they disagree on ``tracked``."""
+def one_row_per_version(changes: DataFrame, keys: Sequence[str], sequence: str, tracked: Sequence[str]) -> DataFrame:
+    """One row per (keys, sequence) whose rows agree on ``tracked``, where NULL equals NULL; none for the others."""
     keys, tracked = list(keys), list(tracked)
     rest = [c for c in changes.columns if c not in keys and c != sequence]
     packed = F.struct(*[F.col(c) for c in tracked + [c for c in rest if c not in tracked]])
     grouped = changes.groupBy(*keys, sequence).agg(
         F.max(packed).alias("__hi"), F.min(F.struct(*tracked)).alias("__lo_t")
     )
-    if check:
-        hi_t = F.struct(*[F.col(f"__hi.{c}") for c in tracked])
-        if grouped.filter(~hi_t.eqNullSafe(F.col("__lo_t"))).limit(1).count():
-            raise ConflictingVersionsError(f"rows with equal {keys + [sequence]} disagree on {tracked}")
-    return grouped.select(*keys, sequence, *[F.col(f"__hi.{c}").alias(c) for c in rest]).select(*changes.columns)
+    agreed = grouped.filter(F.struct(*[F.col(f"__hi.{c}") for c in tracked]).eqNullSafe(F.col("__lo_t")))
+    return agreed.select(*keys, sequence, *[F.col(f"__hi.{c}").alias(c) for c in rest]).select(*changes.columns)
+
+
+def with_version_start(changes: DataFrame, keys: Sequence[str], sequence: str, tracked: Sequence[str], out: str = "valid_from") -> DataFrame:
+    """The rows of :func:`one_row_per_version`, each with the sequence at which the version that holds it starts."""
+    versions = one_row_per_version(changes, keys, sequence, tracked)
+    w = Window.partitionBy(*keys).orderBy(sequence)
+    attrs = F.struct(*[F.col(c) for c in tracked])
+    starts = (F.row_number().over(w) == 1) | ~F.lag(attrs).over(w).eqNullSafe(attrs)
+    return versions.withColumn("__starts", starts).withColumn(out, F.max(F.when(F.col("__starts"), F.col(sequence))).over(w)).drop("__starts")
+
+
+def conflicting_versions(changes: DataFrame, keys: Sequence[str], sequence: str, tracked: Sequence[str]) -> DataFrame:
+    """The rows that :func:`one_row_per_version` leaves out."""
+    same = [*keys, sequence]
+    values = F.struct(*tracked)
+    bad = changes.groupBy(*same).agg(F.min(values).alias("__lo"), F.max(values).alias("__hi")).filter(~F.col("__lo").eqNullSafe(F.col("__hi"))).select(*same)
+    return changes.join(bad, null_safe_condition(changes, bad, same), "left_semi")
 
 
 def scd_type2(
@@ -85,14 +94,13 @@ def scd_type2(
     keys: Sequence[str],
     sequence: str,
     tracked: Sequence[str],
-    check: bool = True,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     current: str = "is_current",
 ) -> DataFrame:
     """Versions of each key with validity ranges, from a keyed change feed."""
     keys, tracked = list(keys), list(tracked)
-    versions = one_row_per_version(changes, keys, sequence, tracked, check)
+    versions = one_row_per_version(changes, keys, sequence, tracked)
     w = Window.partitionBy(*keys).orderBy(sequence)
     attrs = F.struct(*[F.col(c) for c in tracked])
     prev = F.lag(attrs).over(w)
@@ -107,11 +115,10 @@ def scd_type2(
     )
 
 
-def touched_history(history: DataFrame | None, rebuilt: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the versions of every key present in ``rebuilt``; keep the other keys."""
+def touched_history(history: DataFrame | None, rebuilt: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace the versions of every key in ``touched``, which may have none left; keep the other keys."""
     if history is None:
         return rebuilt
     keys = list(keys)
-    touched = rebuilt.select(*keys).distinct()
     kept = history.join(touched, null_safe_condition(history, touched, keys), "left_anti")
     return kept.unionByName(rebuilt.select(*history.columns))

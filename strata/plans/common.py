@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import email_domain, order_year, parse_order_time
-from strata.operators.latest import latest_per_key
+from strata.operators.latest import earliest_per_key, latest_per_key
+from strata.operators.scd import one_row_per_version
 
 ORDER_COLUMNS = (
     "order_id", "customer_id", "product_id", "order_date", "total_amount",
@@ -77,13 +78,22 @@ def passes_rules(rules: dict[str, str]) -> F.Column:
 def current_products(products: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Greatest-change_seq row per product among rows passing the product rules.
 
-    Should two different rows share a product's greatest change_seq, the one
-    with the greatest (product_name, brand, price) is taken, NULL lowest.
+    Versions whose rows contradict each other do not count.
     """
-    valid = products.filter(passes_rules(PRODUCT_RULES))
-    order = ["change_seq", *PRODUCT_TRACKED]
-    keep = list(dict.fromkeys(["product_id", *order, *(columns or products.columns)]))
-    return latest_per_key(valid.select(*keep), ["product_id"], order)
+    keep = list(dict.fromkeys(["product_id", "change_seq", *PRODUCT_TRACKED, *(columns or products.columns)]))
+    valid = products.filter(passes_rules(PRODUCT_RULES)).select(*keep)
+    return latest_per_key(one_row_per_version(valid, ["product_id"], "change_seq", PRODUCT_TRACKED), ["product_id"], ["change_seq"])
+
+
+def agreed_product_records(valid: DataFrame) -> DataFrame:
+    """First record of each product version, without versions whose records contradict each other.
+
+    A version counts as known from its first landing on.
+    """
+    order = ["landed_at", "source_file"]
+    first = earliest_per_key(valid, ["product_id", "change_seq"], [c for c in order if c in valid.columns])
+    agreed = one_row_per_version(valid.select("product_id", "change_seq", *PRODUCT_TRACKED), ["product_id"], "change_seq", PRODUCT_TRACKED)
+    return first.join(agreed.select("product_id", "change_seq"), ["product_id", "change_seq"], "left_semi").select(*valid.columns)
 
 
 # Reference SQL (DuckDB) fragments shared by the reference queries of the jobs.

@@ -15,6 +15,7 @@ from strata.functions import email_domain, lateness_days, month_start, normalize
 from strata.operators.asof import asof_join
 from strata.operators.skew import salted_lookup
 from strata.plans.common import (
+    agreed_product_records,
     CURRENT_ORDERS_CTE,
     DOMAIN_SQL,
     PRODUCT_RULES,
@@ -80,9 +81,9 @@ def domain_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     per = _per_year_domain(spark, data_dir).filter(F.col("years").isNotNull())
     by = per.groupBy("years", "domains").agg(F.sum("sales").alias("sales"))
     year_total = F.sum("sales").over(Window.partitionBy("years"))
-    share = F.when(year_total != 0, F.col("sales") / year_total)
+    share = F.when(year_total != 0, F.col("sales").cast("double") / year_total.cast("double"))
     return by.select(
-        "years", "domains", F.col("sales").cast("double").alias("total_sales"), share.cast("double").alias("share")
+        "years", "domains", F.col("sales").cast("double").alias("total_sales"), share.alias("share")
     )
 
 
@@ -331,9 +332,10 @@ FROM s
 """
 
 SALES_BY_BRAND_YEAR_SQL = f"""{_WITH},
-cur_prod AS (SELECT * FROM shop_products WHERE product_id IS NOT NULL AND product_name IS NOT NULL
-             QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY change_seq DESC, product_name DESC,
-                     brand DESC NULLS LAST, price DESC NULLS LAST) = 1)
+agreed AS (SELECT * FROM (SELECT DISTINCT product_id, change_seq, product_name, brand, price FROM shop_products
+                          WHERE product_id IS NOT NULL AND product_name IS NOT NULL)
+           QUALIFY count(*) OVER (PARTITION BY product_id, change_seq) = 1),
+cur_prod AS (SELECT * FROM agreed QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY change_seq DESC) = 1)
 SELECT o.years, p.brand, count(*) AS orders, {_MONEY.replace('total_amount', 'o.total_amount')} AS total_sales,
        CAST(sum(o.quantity) AS BIGINT) AS total_quantity
 FROM orders_y o LEFT JOIN cur_prod p ON o.product_id = p.product_id
@@ -507,11 +509,8 @@ def orders_with_product_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = current_orders(tables.read_table(spark, data_dir, tables.ORDERS), ["product_id"]).select(
         "order_id", "product_id", "landed_at"
     )
-    versions = (
-        tables.read_table(spark, data_dir, tables.PRODUCTS)
-        .filter(passes_rules(PRODUCT_RULES))
-        .select("product_id", "landed_at", "change_seq", "product_name", "brand", "price")
-    )
+    records = tables.read_table(spark, data_dir, tables.PRODUCTS).filter(passes_rules(PRODUCT_RULES))
+    versions = agreed_product_records(records).select("product_id", "landed_at", "change_seq", "product_name", "brand", "price")
     return asof_join(
         orders, versions, key="product_id", left_time="landed_at", right_time="landed_at",
         order_by="change_seq", values=["product_name", "brand", "price"], left_id="order_id",
@@ -519,7 +518,9 @@ def orders_with_product_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDERS_WITH_PRODUCT_AS_OF_SQL = f"""{_WITH},
-v AS (SELECT * FROM shop_products WHERE product_id IS NOT NULL AND product_name IS NOT NULL),
+r AS (SELECT * FROM shop_products WHERE product_id IS NOT NULL AND product_name IS NOT NULL),
+v AS (SELECT * FROM r JOIN (SELECT product_id, change_seq FROM (SELECT DISTINCT product_id, change_seq, product_name, brand, price FROM r)
+                            GROUP BY ALL HAVING count(*) = 1) USING (product_id, change_seq)),
 m AS (SELECT o.order_id,
              max(struct_pack(change_seq := v.change_seq, product_name := v.product_name, brand := v.brand,
                              price := v.price)) AS best

@@ -92,6 +92,14 @@ class VersionedTable:
         v = self.current_version()
         return None if v is None else self.spark.read.parquet(self.data_path(v))
 
+    def empty_old_versions(self) -> None:
+        """Overwrite all versions but the newest with no rows, so that no file holds what they held."""
+        newest = self.current_version()
+        for version in range(1, newest or 1):
+            old = self.spark.read.parquet(self.data_path(version))
+            if old.limit(1).count():
+                self.spark.createDataFrame([], old.schema).write.mode("overwrite").parquet(self.data_path(version))
+
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and make it current."""
         current = self.current_version()
@@ -107,6 +115,35 @@ class VersionedTable:
         return version
 
 
+class BatchTable:
+    """Rows kept by streaming batch, one folder each.
+
+    A batch reads what earlier ones left and writes its own folder anew, so
+    running it again gives the same table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def before(self, batch_id: int | None = None) -> DataFrame | None:
+        """Rows, with their ``batch``, of the batches before ``batch_id`` (default: of all); None if there are none."""
+        try:
+            rows = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+        return rows if batch_id is None else rows.where(F.col("batch") < batch_id)
+
+    def last_before(self, batch_id: int | None = None) -> DataFrame | None:
+        """Rows of the newest of these batches alone."""
+        rows = self.before(batch_id)
+        last = None if rows is None else rows.agg(F.max("batch")).first()[0]
+        return None if last is None else rows.where(F.col("batch") == last).drop("batch")
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+
 class PartitionedTable:
     """A Parquet table partitioned by one derived column, upserted partition by partition.
 

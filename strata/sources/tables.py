@@ -11,6 +11,7 @@ REGIONS = "shop_regions"
 LANDING_LINES = "landing_lines"
 REMOVALS = "shop_customer_removals"
 DELIVERIES = "order_deliveries"
+PRODUCT_UPDATES = "shop_product_updates"
 
 # Dataset name used inside the lake for each source table.
 DATASET_OF = {ORDERS: "orders", CUSTOMERS: "customers", PRODUCTS: "products", REGIONS: "regions"}

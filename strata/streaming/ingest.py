@@ -134,6 +134,30 @@ def ingest_all(spark: SparkSession, config: LakeConfig) -> DataFrame:
     return spark.createDataFrame(rows, "dataset string, rows_added bigint, raw_rows bigint")
 
 
+def compact_raw(spark: SparkSession, config: LakeConfig, dataset: str, small_files: int = 100) -> DataFrame:
+    """Copy what was ingested since the last call into large files, one for up to ``small_files``, and publish these.
+
+    The folder that ingest appends to stays as it is, so ingest goes on from its
+    checkpoint and streams that read it meet no row twice.  Readers of the named
+    table see the copied files as soon as a batch of them is complete; a copy that
+    was stopped leaves none behind and is made again.
+    """
+    path, source = config.bronze(f"{dataset}_compact"), config.bronze(dataset)
+    stream = stream_parquet(spark, source, spark.read.parquet(source).schema, small_files)
+    query = (
+        stream.coalesce(1).writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", path)
+        .option("checkpointLocation", config.checkpoint(f"compact_{dataset}"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_drained(query)
+    ensure_schema(spark, config.bronze_schema)
+    register_table(spark, config.bronze_table(dataset), path)
+    return spark.read.table(config.bronze_table(dataset))
+
+
 def bronze_count(spark: SparkSession, config: LakeConfig, dataset: str) -> DataFrame:
     return spark.read.parquet(config.bronze(dataset)).agg(F.count(F.lit(1)).alias("rows"))
 

@@ -17,18 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.config import LakeConfig
-from strata.functions import email_domain, lateness_days, order_year, parse_order_time, to_money
+from strata.functions import email_domain, lateness_days, order_year, parse_order_time, to_money, utc_date
 from strata.operators.keys import assign_keys, assign_keys_above
 from strata.operators.latest import latest_per_key
 from strata.operators.merge import merge_latest, merge_upsert
 from strata.operators.quality import KEPT, expect_all_or_drop
-from strata.operators.scd import touched_history
-from strata.plans.common import ORDER_COLUMNS, ORDER_TIEBREAK, PRODUCT_RULES, passes_rules
+from strata.operators.scd import conflicting_versions, touched_history
+from strata.plans.common import ORDER_COLUMNS, ORDER_TIEBREAK, PRODUCT_RULES, PRODUCT_TRACKED, passes_rules
 from strata.plans.dimensions import CUSTOMER_KEY
 from strata.plans.facts import FACT_COLUMNS, LANDING_MONTH, fact_rows, fact_table, landing_month
 from strata.plans.products import product_history
 from strata.plans.silver import clean_orders, clean_products
-from strata.sources.lake import PartitionedTable, VersionedTable, ensure_schema
+from strata.sources.lake import BatchTable, PartitionedTable, VersionedTable, ensure_schema
 from strata.streaming.sources import run_until_drained
 
 LATE_ALERT_DAYS = 60
@@ -131,6 +131,49 @@ def current_order_stream(stream: DataFrame, config: LakeConfig) -> DataFrame:
     return table.read()
 
 
+def daily_product_sales_stream(stream: DataFrame, config: LakeConfig) -> DataFrame:
+    """Orders, sales and quantity per order day and product, each order counted by its latest record.
+
+    A batch looks up the records that its orders had before, takes back what they
+    added and adds the new ones, so a correction may move an order to another
+    group; groups without orders go.  NULL days and products are groups.
+    """
+    latest = BatchTable(stream.sparkSession, config.silver("latest_order_records"))
+    totals = BatchTable(stream.sparkSession, config.gold("daily_product_sales"))
+    group, sums = ["order_day", "product_id"], ["orders", "amounts", "total_sales", "quantities", "total_quantity"]
+
+    def signed(records: DataFrame, sign: int) -> DataFrame:
+        amount, known = to_money("total_amount"), lambda c: F.when(F.col(c).isNotNull(), sign).otherwise(0)
+        return records.select(
+            utc_date(parse_order_time("order_date")).alias("order_day"), "product_id", F.lit(sign).alias("orders"),
+            known("total_amount").alias("amounts"), F.coalesce(amount * sign, F.lit(0)).alias("total_sales"),
+            known("quantity").alias("quantities"), F.coalesce(F.col("quantity") * sign, F.lit(0)).alias("total_quantity"),
+        )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = latest_per_key(batch.select(*ORDER_COLUMNS), ["order_id"], ORDER_TIEBREAK)
+        log, old = latest.before(batch_id), None
+        if log is not None:
+            stored = log.select(*ORDER_COLUMNS).join(new.select("order_id"), "order_id", "left_semi")
+            old = latest_per_key(stored, ["order_id"], ORDER_TIEBREAK)
+        latest.write(batch_id, merge_latest(old, new, ["order_id"], ORDER_TIEBREAK))
+        changes = signed(latest.before().where(F.col("batch") == batch_id), 1)
+        if old is not None:
+            changes = changes.union(signed(old, -1))
+        before = totals.last_before(batch_id)
+        if before is not None:
+            changes = changes.union(before.select(*changes.columns))
+        summed = changes.groupBy(*group).agg(*[F.sum(c).cast("decimal(38,2)" if c == "total_sales" else "bigint").alias(c) for c in sums])
+        totals.write(batch_id, summed.where("orders > 0"))
+
+    _run(stream, config.checkpoint("daily_product_sales"), apply)
+    return totals.last_before().select(
+        *group, "orders",
+        F.when(F.col("amounts") > 0, F.col("total_sales").cast("double")).alias("total_sales"),
+        F.when(F.col("quantities") > 0, F.col("total_quantity")).alias("total_quantity"),
+    )
+
+
 def fact_order_stream(stream: DataFrame, config: LakeConfig, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Upsert the order fact per batch against dimensions built beforehand."""
     table = fact_table(stream.sparkSession, config)
@@ -223,15 +266,20 @@ def apply_product_changes(changes: VersionedTable, dimension: VersionedTable, ba
     """Add one batch of product rows to the change log and rebuild the touched products.
 
     The raw change log is kept (one folder per batch id), so a late row that
-    falls between two collapsed versions brings the later one back.
+    falls between two collapsed versions brings the later one back, and one that
+    contradicts a loaded version withdraws it.  The contradicting rows of each
+    batch's products are stored beside the log, in a folder named as it is with ``_quarantine`` added.
     """
     spark = batch.sparkSession
     folder = f"{changes.path}/batch={batch_id:08d}"
     batch.write.mode("overwrite").parquet(folder)
     log = spark.read.option("recursiveFileLookup", "true").parquet(changes.path)
     touched = spark.read.parquet(folder).select("product_id").filter(F.col("product_id").isNotNull()).distinct()
-    rebuilt = product_history(clean_products(log.join(touched, "product_id", "left_semi")))
-    dimension.commit(touched_history(dimension.read(), rebuilt, ["product_id"]))
+    rows = log.join(touched, "product_id", "left_semi")
+    valid = rows.where(passes_rules(PRODUCT_RULES))
+    conflicts = conflicting_versions(valid, ["product_id"], "change_seq", PRODUCT_TRACKED)
+    conflicts.write.mode("overwrite").parquet(f"{changes.path}_quarantine/batch={batch_id:08d}")
+    dimension.commit(touched_history(dimension.read(), product_history(clean_products(rows)), touched, ["product_id"]))
 
 
 def product_dimension_stream(stream: DataFrame, config: LakeConfig) -> DataFrame:

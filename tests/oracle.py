@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-SOURCE_TABLES = ("shop_orders", "shop_customers", "shop_products", "shop_regions", "shop_customer_removals", "landing_lines")
+SOURCE_TABLES = ("shop_orders", "shop_customers", "shop_products", "shop_regions", "shop_customer_removals", "shop_product_updates", "landing_lines")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -18,7 +18,7 @@ from strata.operators.numbering import number_rows
 from strata.operators.quality import expect_all_or_drop, failure_counts
 from strata.operators.ranking import DENSE, RANK, ROW_NUMBER, rank_within
 from strata.operators.rescue import fit_exactly, rescue_to_schema
-from strata.operators.scd import ConflictingVersionsError, scd_type1, scd_type2
+from strata.operators.scd import conflicting_versions, scd_type1, scd_type2
 
 UTC = dt.timezone.utc
 
@@ -119,12 +119,13 @@ def test_scd_type2_collapses_repeats_and_late_rows_bring_back(spark):
     assert got == [(1, "A", 2), (2, "B", 3), (3, "A", None)]
 
 
-def test_scd_type2_null_equals_null_and_conflicts_fail(spark):
+def test_scd_type2_null_equals_null_and_conflicts_are_left_out(spark):
     df = spark.createDataFrame([(1, 1, None), (1, 2, None), (1, 2, None)], "k int, s long, v string")
     assert scd_type2(df, ["k"], "s", ["v"]).count() == 1
-    bad = spark.createDataFrame([(1, 1, "x"), (1, 1, "y")], "k int, s long, v string")
-    with pytest.raises(ConflictingVersionsError):
-        scd_type2(bad, ["k"], "s", ["v"])
+    changes = [(1, 1, "x"), (1, 2, "y"), (1, 2, None), (1, 3, "x"), (2, 1, "a"), (2, 1, "b"), (3, 1, "c"), (3, 1, "c")]
+    df = spark.createDataFrame(changes, "k int, s long, v string")
+    assert rows(scd_type2(df, ["k"], "s", ["v"]), "k", "v", "valid_from", "valid_to") == [(1, "x", 1, None), (3, "c", 1, None)]
+    assert sorted(map(tuple, conflicting_versions(df, ["k"], "s", ["v"]).collect()), key=repr) == sorted([changes[i] for i in (1, 2, 4, 5)], key=repr)
 
 
 def test_quality_rules_count_each_failure(spark):

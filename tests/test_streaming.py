@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from strata.config import LakeConfig
 from strata.operators.latest import latest_per_key
-from strata.operators.scd import ConflictingVersionsError
 from strata.plans.common import ORDER_TIEBREAK
 from strata.plans.pipeline import reconcile, run_medallion
 from strata.plans.products import product_history
@@ -121,14 +120,21 @@ def test_streamed_customer_keys_never_change(spark, odd_dir, lake):
     assert all(final_keys[c] == k for c, k in first_keys.items())
 
 
-def test_conflicting_product_versions_fail_the_stream(spark, odd_dir, lake):
-    # The odd folder holds product rows that share (product_id, change_seq) but differ.
-    raw = tables.read_table(spark, odd_dir, tables.PRODUCTS)
-    changes = VersionedTable(spark, lake.silver("changes"))
-    dimension = VersionedTable(spark, lake.gold("dim_products"))
-    with pytest.raises(ConflictingVersionsError):
-        jobs.apply_product_changes(changes, dimension, raw, 0)
-    assert dimension.read() is None
+def test_contradicting_product_rows_withdraw_a_loaded_version(spark, small_dir, lake):
+    """Made-up price conflicts that land after the versions they contradict; one product has no other version."""
+    raw = tables.read_table(spark, small_dir, tables.PRODUCTS).where("product_id IS NOT NULL AND product_name IS NOT NULL").dropDuplicates(["product_id", "change_seq"])
+    changes, dimension = VersionedTable(spark, lake.silver("changes")), VersionedTable(spark, lake.gold("dim_products"))
+    jobs.apply_product_changes(changes, dimension, raw, 0)
+    single = raw.groupBy("product_id").count().where("count = 1").agg(F.min("product_id")).first()[0]
+    several = raw.groupBy("product_id").count().where("count > 1").agg(F.min("product_id")).first()[0]
+    wrong = raw.where(F.col("product_id").isin(single, several) & (F.col("change_seq") == 1)).withColumn("price", F.coalesce("price", F.lit(0.0)) + 1)
+    for _ in range(2):  # the second time is a replay
+        jobs.apply_product_changes(changes, dimension, wrong, 1)
+        left = raw.where(~(F.col("product_id").isin(single, several) & (F.col("change_seq") == 1)))
+        want = product_history(clean_products(left))
+        assert _rows(dimension.read(), *want.columns) == _rows(want, *want.columns)
+        assert dimension.read().where(F.col("product_id") == single).count() == 0
+    assert spark.read.parquet(f"{changes.path}_quarantine/batch=00000001").count() == 4
 
 
 def test_pipeline_rerun_changes_no_table(spark, small_dir, lake):
