@@ -1,9 +1,9 @@
 """Near-duplicate documents by the Jaccard similarity of their shingle sets, with tensored MinHash tables.
 
 Instead of fresh minhashes for every table, two small collections of short keys
-are made, and each pair of a key from either is the key of one table: 10 and 10
-keys of two minhashes each, 40 in all, serve 100 tables that would need 400.
-Two sets at the limit of 0.8 meet in at least one table in 9,999 of 10,000 cases.
+are made, and each pair of a key from either is the key of one table: 12 and 12
+keys of three minhashes each, 72 in all, serve 144 tables that would need 864.
+Two sets at the limit of 0.8 meet in at least one table in 9,996 of 10,000 cases.
 
 Equal sets count once.  Where sets meet, no pairs within a group are formed:
 each set is checked against the group's most central one, the set that meets
@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.texts import Memo, map_texts
@@ -28,8 +28,8 @@ from strata.session import store
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # Keys in each of the two collections, and minhashes in each key.
-KEYS = 10
-MINHASHES = 2
+KEYS = 12
+MINHASHES = 3
 _CHUNK = 1 << 12
 
 
@@ -82,12 +82,29 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return map_texts(docs, start, "n_shingles bigint, digest binary, first array<bigint>, second array<bigint>")
 
 
-def _meetings(sets: DataFrame) -> DataFrame:
-    """``place`` and ``id`` of the sets that meet another one there, and ``met``, how many are there."""
+def _places(sets: DataFrame) -> DataFrame:
+    """``place`` and ``id``: where each set stands in every table."""
     rows = sets.select("id", "second", F.posexplode("first").alias("i", "x")).select("id", "i", "x", F.posexplode("second").alias("j", "y"))
-    rows = rows.select(F.xxhash64("i", "j", "x", "y").alias("place"), "id")
-    shared = rows.groupBy("place").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
-    return store(rows.join(shared, "place"), "set-meetings")
+    return rows.select(F.xxhash64("i", "j", "x", "y").alias("place"), "id")
+
+
+def _meetings(sets: DataFrame) -> DataFrame:
+    """``place`` and ``id`` of the sets that meet another one there."""
+    shared = store(_places(sets).groupBy("place").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most"), "shared-places")
+    # Only sets that have a key in common with the least set of a shared place can be in one.
+    keys = sets.select("id", F.posexplode("first").alias("i", "x"))
+    least = keys.join(shared.select(F.col("least").alias("id")).distinct(), "id", "left_semi").select("i", "x").distinct()
+    near = sets.join(keys.join(least, ["i", "x"], "left_semi").select("id").distinct(), "id", "left_semi")
+    return store(_places(near).join(shared.select("place"), "place"), "set-meetings")
+
+
+def _first_meeting(a: str, b: str) -> Column:
+    """The first place where two sets meet, from columns that hold their keys."""
+    common = [
+        F.coalesce(*[F.when(F.col(f"{a}.{keys}")[i] == F.col(f"{b}.{keys}")[i], F.struct(F.lit(i).alias("at"), F.col(f"{a}.{keys}")[i].alias("key"))) for i in range(KEYS)])
+        for keys in ("first", "second")
+    ]
+    return F.xxhash64(common[0]["at"], common[1]["at"], common[0]["key"], common[1]["key"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -109,7 +126,8 @@ def _links(docs: DataFrame, sets: DataFrame, shingle_words: int, min_percent: in
     texts = docs.join(meetings.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     full = store(map_texts(texts, start, "shingles array<bigint>"), "met-sets")
 
-    central = meetings.join(meetings.groupBy("id").agg(F.sum("met").alias("weight")), "id")
+    met = meetings.groupBy("place").agg(F.count(F.lit(1)).alias("met"))
+    central = meetings.join(meetings.join(met, "place").groupBy("id").agg(F.sum("met").alias("weight")), "id")
     centres = central.groupBy("place").agg(F.max(F.struct("weight", "id")).alias("centre")).select("place", F.col("centre.id").alias("b"))
     tried = meetings.join(centres, "place").where("id <> b").groupBy(F.col("id").alias("a"), "b").agg(F.count(F.lit(1)).alias("times"))
     nearest = tried.groupBy("a").agg(F.max(F.struct("times", "b")).alias("centre")).select("a", F.col("centre.b").alias("b"))
@@ -118,8 +136,13 @@ def _links(docs: DataFrame, sets: DataFrame, shingle_words: int, min_percent: in
     groups = components(found)
     grouped = meetings.join(groups, F.col("id") == F.col("node"), "left").select("place", "id", F.coalesce("component", "id").alias("in"))
     main = grouped.groupBy("place", "in").agg(F.count(F.lit(1)).alias("n")).groupBy("place").agg(F.max(F.struct("n", "in")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    apart = grouped.join(main.where("groups > 1"), "place").where("in <> main.in").select("place", F.col("id").alias("a"), F.col("in").alias("a_in"))
-    rest = apart.join(grouped, "place").where("a_in <> in").select("a", F.col("id").alias("b")).distinct()
+    mixed = grouped.join(main.where("groups > 1"), "place").join(sets.select("id", F.struct("first", "second", "n_shingles").alias("keys")), "id")
+    apart = mixed.where("in <> main.in").select("place", F.col("id").alias("a"), F.col("in").alias("a_in"), F.col("keys").alias("a_keys"))
+    # Each pair counts at the first place where it meets, and only if its sizes allow for a link.
+    sizes = F.col("a_keys.n_shingles"), F.col("keys.n_shingles")
+    alike = 100 * F.least(*sizes) >= min_percent * F.greatest(*sizes)
+    rest = apart.join(mixed, "place").where((F.col("a_in") != F.col("in")) & alike & (_first_meeting("a_keys", "keys") == F.col("place")))
+    rest = rest.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
     return found.union(_confirmed(rest, full, min_percent))
 
 
@@ -134,8 +157,7 @@ def near_duplicate_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min
     links with its copies alone.
     """
     rows = store(_signatures(docs, shingle_words), "set-signatures")
-    same = ["digest"]
-    sets = rows.where("digest IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("id"), F.min("first").alias("first"), F.min("second").alias("second"))
+    sets = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.min("first").alias("first"), F.min("second").alias("second"))
     sets = store(sets, "distinct-sets")
     groups = components(_links(docs, sets.where("id IS NOT NULL"), shingle_words, min_percent))
     least = sets.select("digest", "id").join(groups, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("least"))
