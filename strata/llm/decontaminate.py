@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.texts import Memo
+from strata.llm.texts import Memo, drop_keyed, keyed
 
 WINDOW = 32
 STRIDE = 8
@@ -247,5 +247,5 @@ def _searcher(shared):
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, that hold no benchmark item."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs``, all columns, whose text holds no benchmark item; ids do not matter."""
+    return drop_keyed(docs, find_leaks(keyed(docs), benchmark))

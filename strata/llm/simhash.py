@@ -174,6 +174,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs``, all columns, without those that near-duplicate a smaller ``doc_id``."""
-    others = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, all columns: the one with the smallest ``doc_id``.
+
+    Rows without a ``doc_id`` come after all others.  Of equal texts with the same
+    id, or all without one, one row stays.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    late = F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(1 << 62)
+    rows = docs.withColumns({"_row": F.coalesce(F.col("doc_id").cast("bigint"), late), "_text": F.xxhash64(text)})
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+    others = classes.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(others, "_row", "left_anti").dropDuplicates(["_row", "_text"]).select(*docs.columns)

@@ -19,6 +19,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _MATCHES = regex.compile(SPLIT_PATTERN)
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
+# Where not every space and newline is a place to cut.
+_SPACE_RUN = re.compile(r"\s[ \n]")
 
 
 def next_cut(text: str, at: int) -> int:
@@ -37,30 +39,22 @@ def matches_of(part: str) -> list[str]:
     return _MATCHES.findall(part)
 
 
-class _SpaceRun(Exception):
-    """A part ends in white space, so the next cut may lie inside a run of it."""
-
-
 class PartwiseEncoder:
     """Encodes a text as joined bytes: ``encode_match`` gives those of one split-pattern match."""
 
     def __init__(self, encode_match: Callable[[str], bytes]):
-        self.matches = Memo(encode_match)
-        self.parts = Memo(self._plain_part)
-
-    def _part(self, part: str) -> bytes:
-        return b"".join([self.matches[match] for match in matches_of(part)])
+        self.encode_match = encode_match
+        self.known = Memo(self._encode, limit=600_000)
 
-    def _plain_part(self, part: str) -> bytes:
-        if part[-1:].isspace():
-            raise _SpaceRun
-        return self._part(part)
+    def _encode(self, part: str) -> bytes:
+        matches = matches_of(part)
+        if len(matches) == 1:
+            return self.encode_match(part)
+        return b"".join(map(self.known.__getitem__, matches))
 
     def __call__(self, text: str) -> bytes:
-        if "\0" not in text:
-            try:
-                parts = text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0")
-                return b"".join(map(self.parts.__getitem__, parts))
-            except _SpaceRun:
-                pass
-        return b"".join(map(self._part, _CUT.split(text)))
+        if "\0" in text or _SPACE_RUN.search(text):
+            parts = _CUT.split(text)
+        else:
+            parts = text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0")
+        return b"".join(map(self.known.__getitem__, parts))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,6 +32,22 @@ class Memo(dict):
         return value
 
 
+def _row_key() -> Column:
+    """The row's id, if it has one, and a digest of its text: copies have keys of their own, so none is hot."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The texts with a key as ``doc_id`` that rows without ids and rows with the same id have too."""
+    return docs.select(_row_key().alias("doc_id"), "text")
+
+
+def drop_keyed(docs: DataFrame, bad: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, whose key is not in ``bad.doc_id``."""
+    keys = bad.select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", _row_key()).join(keys, "_key", "left_anti").select(*docs.columns)
+
+
 def map_texts(docs: DataFrame, start: Callable[[], Callable[[str], tuple]], fields: str) -> DataFrame:
     """Return ``doc_id`` and ``fields`` for each row: ``start()`` gives a task its function of one text.
 

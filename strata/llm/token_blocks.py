@@ -12,6 +12,7 @@ in order, up to about 64K ids, with their ids and lengths beside the blocks.
 
 from __future__ import annotations
 
+import json
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from strata.llm.splitting import PartwiseEncoder
 
@@ -33,6 +35,7 @@ _LANES = 64
 # Byte-level vocabularies write visible Latin-1 characters as they are, and the other bytes as characters from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARS = dict(zip([b for b in range(256) if b not in _VISIBLE], range(256, 512)))
+_SPACE = chr(_BYTE_CHARS[32])
 
 
 def _pack(lanes: np.ndarray, width: int) -> np.ndarray:
@@ -73,16 +76,19 @@ def pack_ids(ids: np.ndarray, fitting: float = 0.95) -> tuple[bytes, bytes]:
     high = above >> widths.astype("u8")[:, None]
     heads = np.zeros(len(blocks), _HEAD)
     heads["low"], heads["width"], heads["exceptions"] = low, widths, np.count_nonzero(high, axis=1)
-    packed: list[bytes] = [b""] * len(blocks)
+    words: list[bytes] = [b""] * len(blocks)
     for width in np.unique(widths[widths > 0]):
         rows = np.flatnonzero(widths == width)
         fit = above[rows] & np.uint64((1 << int(width)) - 1)
-        for row, words in zip(rows, _pack(fit.reshape(-1, _LANES), int(width)).reshape(len(rows), -1)):
-            packed[row] = words.tobytes()
-    made = []
-    for row, head in enumerate(heads):
-        where = np.flatnonzero(high[row]) if head["exceptions"] else high[row, :0]
-        made.append(head.tobytes() + packed[row] + where.astype("u1").tobytes() + high[row, where.astype("i8")].astype("<u4").tobytes())
+        packed, size = _pack(fit.reshape(-1, _LANES), int(width)).tobytes(), int(width) * BLOCK // 8
+        for i, row in enumerate(rows.tolist()):
+            words[row] = packed[i * size : (i + 1) * size]
+    rows, places = np.nonzero(high)
+    where, over, head = places.astype("u1").tobytes(), high[rows, places].astype("<u4").tobytes(), heads.tobytes()
+    ends, size, made, a = np.cumsum(heads["exceptions"], dtype="i8").tolist(), _HEAD.itemsize, [], 0
+    for row, b in enumerate(ends):
+        made.append(head[row * size : (row + 1) * size] + words[row] + where[a:b] + over[4 * a : 4 * b])
+        a = b
     starts = np.cumsum([0, *map(len, made[:-1])])
     return b"".join(made), starts.astype("<u4").tobytes()
 
@@ -99,20 +105,32 @@ def unpack_ids(data: bytes, index: bytes, length: int) -> np.ndarray:
         rows, size = np.flatnonzero(heads["width"] == width), width * BLOCK // 8
         words = raw[(starts[rows] + _HEAD.itemsize)[:, None] + np.arange(size)].view("<u8")
         blocks[rows] = _unpack(words.reshape(-1, width), width).reshape(len(rows), BLOCK)
-    for row in np.flatnonzero(heads["exceptions"]):
-        n, width = int(heads["exceptions"][row]), int(heads["width"][row])
-        at = starts[row] + _HEAD.itemsize + width * BLOCK // 8
-        blocks[row, raw[at : at + n]] |= raw[at + n : at + 5 * n].copy().view("<u4").astype("<u8") << np.uint64(width)
+    exceptions = heads["exceptions"].astype("i8")
+    rows = np.repeat(np.arange(len(starts)), exceptions)
+    nth = np.arange(len(rows)) - np.repeat(np.cumsum(exceptions) - exceptions, exceptions)
+    at = (starts + _HEAD.itemsize + heads["width"].astype("i8") * BLOCK // 8)[rows]
+    high = raw[(at + exceptions[rows] + 4 * nth)[:, None] + np.arange(4)].view("<u4")[:, 0]
+    blocks[rows, raw[at + nth]] |= high.astype("<u8") << heads["width"][rows].astype("<u8")
     return (blocks + heads["low"].astype("<u8")[:, None]).ravel()[:length].astype("<u4")
 
 
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_file: str) -> PartwiseEncoder:
-    """The file's model on split-pattern matches; strings of special tokens are ordinary text."""
-    model = Tokenizer.from_file(tokenizer_file).model
+    """The file's model on split-pattern matches; strings of special tokens are ordinary text.
+
+    It runs without the library's own memory of words: matches are remembered
+    here, and once that memory is full, looking in it takes longer than encoding.
+    """
+    settings = json.loads(Tokenizer.from_file(tokenizer_file).to_str())["model"]
+    merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in settings.pop("merges")]
+    model = BPE(merges=merges, cache_capacity=0, **{name: value for name, value in settings.items() if name != "type" and value is not None})
 
     def encode(match: str) -> bytes:
-        return array("I", [token.id for token in model.tokenize(match.encode().decode("latin-1").translate(_BYTE_CHARS))]).tobytes()
+        if match.isascii() and match.isprintable():
+            visible = match.replace(" ", _SPACE)
+        else:
+            visible = match.encode().decode("latin-1").translate(_BYTE_CHARS)
+        return array("I", [token.id for token in model.tokenize(visible)]).tobytes()
 
     return PartwiseEncoder(encode)
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.texts import Memo, map_texts
+from strata.llm.texts import Memo, drop_keyed, keyed, map_texts
 from strata.session import materialize
 
 # The lexicon and the curve are fitted to at most this many labelled documents, chosen by hash.
@@ -199,7 +199,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Only the text is scored; null and empty texts get the score of a text
     without attacks.  Without toxic labels every row scores 0.5 at most.
     """
-    stems, (base, slope) = train(docs, labels)
+    return _scores(docs, *train(docs, labels))
+
+
+def _scores(docs: DataFrame, stems: dict[str, float], curve: tuple[float, float]) -> DataFrame:
+    base, slope = curve
 
     def start():
         grammar = Grammar(stems)
@@ -209,6 +213,5 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
-    """The rows of ``docs``, all columns, whose score is below ``reject_from``."""
-    toxic = toxicity_scores(docs, labels).where(F.col("score") >= reject_from).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs``, all columns, whose text scores below ``reject_from``; ids do not matter."""
+    return drop_keyed(docs, _scores(keyed(docs), *train(docs, labels)).where(F.col("score") >= reject_from))
