@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import store
@@ -47,7 +47,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
     hashes = lines.where(F.char_length("key") >= min_chars).select(F.xxhash64("key").alias("h"), F.xxhash64(F.lit(1), "key").alias("g"), "doc_id", "at")
     hashed = store(hashes, "line-hashes")
     order = ["h", "g", "doc_id"]
-    firsts = hashed.repartitionByRange(*order).sortWithinPartitions(*order, "at").groupBy(*order).agg(F.min("at").alias("at"))
+    # Ranges hold whole (line, document) pairs, so numbering them by position takes a sort and no further shuffle.
+    nth = F.row_number().over(Window.partitionBy(*order).orderBy("at"))
+    firsts = hashed.repartitionByRange(*order).withColumn("nth", nth).where("nth = 1").drop("nth")
     shared = firsts.groupBy("h", "g").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper")).where(F.col("documents") >= min_documents)
     # Stored, so that both sides of the join come straight from a shuffle and a hot line's rows can be split.
     shared = store(shared, "shared-lines")

@@ -280,3 +280,13 @@ def test_importance_sample_prefers_the_target(spark, docs, labels, nothing):
     assert sorted(r["sample_rank"] for r in drawn) == list(range(1, 201)) and all(r["doc_id"] % 2 for r in drawn)
     assert importance.resample(docs, labels, share=1.0).count() == docs.count()
     assert importance.resample(nothing, labels).count() == 0
+
+
+def test_first_lines_come_from_a_secondary_sort(docs, monkeypatch):
+    """Lines are sorted by hash, document and position in their ranges, without a shuffle after the one by range."""
+    plans = []
+    monkeypatch.setattr(line_dedup, "store", lambda df, job: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    line_dedup.keep_bitmaps(docs)
+    firsts = plans[1][plans[1].index("Window") :]
+    assert re.search(r"Sort \[h#\w+ ASC NULLS FIRST, g#\w+ ASC NULLS FIRST, doc_id#\w+ ASC NULLS FIRST, at#\w+ ASC", firsts)
+    assert firsts.index("Sort [") < firsts.index("Exchange rangepartitioning") and "hashpartitioning" not in firsts
