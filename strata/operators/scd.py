@@ -29,7 +29,7 @@ from strata.operators.keys import assign_keys, assign_keys_above
 from strata.operators.merge import merge_upsert
 
 
-def scd_type1(
+def type1_rows(
     dim: DataFrame | None,
     source: DataFrame,
     key: str,
@@ -38,7 +38,7 @@ def scd_type1(
     start_col: str = "start_date",
     update_col: str = "update_date",
 ) -> DataFrame:
-    """Apply one load (one row per ``key``) to a type 1 dimension; return the new dimension."""
+    """The dimension rows of one load (one row per ``key``), to be upserted into ``dim``."""
     stamp = F.lit(as_of).cast("timestamp")
     cols = source.columns
     if dim is None:
@@ -56,8 +56,12 @@ def scd_type1(
     fresh = assign_keys_above(fresh, [key], surrogate, dim, surrogate).select(
         surrogate, *cols, stamp.alias(start_col), stamp.alias(update_col)
     )
-    updates = known.unionByName(fresh)
-    return merge_upsert(dim, updates.select(*dim.columns), [surrogate], check=False)
+    return known.unionByName(fresh).select(*dim.columns)
+
+
+def scd_type1(dim: DataFrame | None, source: DataFrame, key: str, surrogate: str, as_of: datetime) -> DataFrame:
+    """Apply one load (one row per ``key``) to a type 1 dimension; return the new dimension."""
+    return merge_upsert(dim, type1_rows(dim, source, key, surrogate, as_of), [surrogate], check=False)
 
 
 def one_row_per_version(changes: DataFrame, keys: Sequence[str], sequence: str, tracked: Sequence[str]) -> DataFrame:

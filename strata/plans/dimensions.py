@@ -2,9 +2,10 @@
 
 A load takes the silver customer rows landed in a window of time, keeps the
 newest version of each customer and applies it to the stored dimension with
-the type 1 rule (``strata.operators.scd.scd_type1``).  The dimension is a
-versioned table: each load writes a new version and re-points the catalog
-entry, so a failed load never leaves a half-written dimension behind.
+the type 1 rule (``strata.operators.scd``).  The dimension is stored in hash
+buckets of ``customer_id``: a load rewrites only the buckets of its customers
+and commits them together, so a failed load never leaves a half-written
+dimension behind.
 """
 
 from __future__ import annotations
@@ -17,20 +18,24 @@ from pyspark.sql.utils import AnalysisException
 
 from strata.config import FIRST_LOAD_CUTOFF, LakeConfig, utc
 from strata.functions import utc_date
-from strata.operators.scd import scd_type1, scd_type2
+from strata.operators.merge import merge_upsert
+from strata.operators.scd import scd_type2, type1_rows
 from strata.plans.common import CUSTOMER_TRACKED, latest_customers
 from strata.plans.silver import clean_customers
 from strata.sources import tables
-from strata.sources.lake import VersionedTable, ensure_schema, register_table
+from strata.sources.lake import PartitionedTable, ensure_schema
 
 CUSTOMER_KEY = "DimCustomerKey"
 DIM_CUSTOMERS = "dim_customers"
+CUSTOMER_BUCKETS = 64
 
 
-def customer_dimension_table(spark: SparkSession, config: LakeConfig, register: bool = True) -> VersionedTable:
+def customer_dimension_table(spark: SparkSession, config: LakeConfig, register: bool = True) -> PartitionedTable:
     """The customer dimension; ``register=False`` defers catalog registration (replays)."""
     ensure_schema(spark, config.gold_schema)
-    return VersionedTable(spark, config.gold(DIM_CUSTOMERS), config.gold_table(DIM_CUSTOMERS) if register else None)
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS))
+    name = config.gold_table(DIM_CUSTOMERS) if register else None
+    return PartitionedTable(spark, config.gold(DIM_CUSTOMERS), None, "bucket", bucket, name, by_key=True)
 
 
 def landed_between(df: DataFrame, since: datetime | None, before: datetime | None) -> DataFrame:
@@ -47,10 +52,10 @@ def customer_load(silver: DataFrame, since: datetime | None, before: datetime |
     return latest_customers(landed_between(silver, since, before)).select(*silver.columns)
 
 
-def apply_customer_load(table: VersionedTable, load: DataFrame, as_of: datetime) -> DataFrame:
+def apply_customer_load(table: PartitionedTable, load: DataFrame, as_of: datetime) -> DataFrame:
     """Upsert one load into the stored dimension (created on the first load)."""
-    new_dim = scd_type1(table.read(), load, "customer_id", CUSTOMER_KEY, as_of)
-    table.commit(new_dim)
+    rows = type1_rows(table.read(), load, "customer_id", CUSTOMER_KEY, as_of)
+    table.upsert(rows, ["customer_id"], lambda stored, new: merge_upsert(stored, new, [CUSTOMER_KEY], check=False))
     return table.read()
 
 
@@ -163,8 +168,8 @@ def customer_loads_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = _silver(spark, data_dir)
     table = customer_dimension_table(spark, config, register=False)
     for since, before, as_of in quarter_loads(spark, silver):
-        table.commit(scd_type1(table.read(), customer_load(silver, since, before), "customer_id", CUSTOMER_KEY, as_of))
-    register_table(spark, config.gold_table(DIM_CUSTOMERS), table.data_path(table.current_version()))
+        apply_customer_load(table, customer_load(silver, since, before), as_of)
+    table.register(config.gold_table(DIM_CUSTOMERS))
     return spark.read.table(config.gold_table(DIM_CUSTOMERS))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.config import LakeConfig
 from strata.operators.joins import null_safe_condition
-from strata.plans.dimensions import CUSTOMER_KEY, DIM_CUSTOMERS, run_customer_loads
+from strata.plans.dimensions import CUSTOMER_KEY, customer_dimension_table, run_customer_loads
 from strata.plans.facts import FACT_COLUMNS, PRODUCT_KEY, fact_rows, fact_table, upsert_fact
 from strata.plans.silver import CLEANERS, publish_silver
 from strata.sources.lake import VersionedTable, ensure_schema, register_table
@@ -101,7 +101,7 @@ def reconcile(spark: SparkSession, config: LakeConfig) -> DataFrame:
     """
     gold = {
         "orders": fact_table(spark, config).read(),
-        "customers": VersionedTable(spark, config.gold(DIM_CUSTOMERS)).read(),
+        "customers": customer_dimension_table(spark, config).read(),
         "products": VersionedTable(spark, config.gold("dim_products")).read(),
         "regions": spark.read.table(config.silver_table("regions")),
     }

@@ -12,7 +12,7 @@ from strata.operators.scd import scd_type1
 from strata.plans.dimensions import CUSTOMER_KEY, DIM_CUSTOMERS_INCREMENTAL_SQL, customer_dimension_table, customer_load, landed_between
 from strata.plans.silver import clean_customers
 from strata.sources import tables
-from strata.sources.lake import VersionedTable
+from strata.sources.lake import PartitionedTable, VersionedTable
 
 
 def newest_by_customer(customers: DataFrame, removals: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def newest_by_customer(customers: DataFrame, removals: DataFrame) -> DataFrame:
 
 
 def apply_load_with_removals(
-    dimension: VersionedTable, seen: VersionedTable, customers: DataFrame, removals: DataFrame, load: DataFrame, as_of: datetime
+    dimension: PartitionedTable, seen: VersionedTable, customers: DataFrame, removals: DataFrame, load: DataFrame, as_of: datetime
 ) -> None:
     """Apply one load of customer records and removal notices.
 

@@ -4,24 +4,29 @@ Three kinds of table are written:
 
 * **overwrite tables** (silver in full mode, quarantine re-reads) are replaced
   whole on each run: the folder is overwritten and the catalog entry re-pointed;
-* **versioned tables** (dimensions, streamed aggregates) are upserted.  Spark
+* **versioned tables** (the product dimension, streamed aggregates) are upserted.  Spark
   cannot overwrite a Parquet table while reading it, so each commit writes the
   merged result into a new numbered folder and then appends one row to the
   table's commit list; readers take the newest committed version.  A failed
   write leaves no commit row, so readers never see it.  This assumes one
   writer per table and rewrites the table per commit;
-* **partitioned tables** (the order fact, streamed current orders) are upserted
-  partition by partition, rewriting only the partitions a load touches.
+* **partitioned tables** (the order fact, the customer dimension, streamed
+  current orders) are upserted partition by partition: a load rewrites only the
+  partitions it touches and publishes them in one commit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from strata.operators.joins import null_safe_condition
-from strata.session import materialize, work_root
+from strata.session import store, work_root
 
 
 def ensure_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
@@ -147,87 +152,150 @@ class BatchTable:
 class PartitionedTable:
     """A Parquet table partitioned by one derived column, upserted partition by partition.
 
-    For very large tables (the order fact, streamed current records) rewriting
+    For very large tables (the order fact, the customer dimension) rewriting
     everything on each load is the bottleneck.  Here a load rewrites only the
     *affected* partitions: those its rows fall into plus those holding the
-    stored rows it replaces (found by a key-only lookup, which reads just the
-    key and partition columns).  The merged partitions are checkpointed -- so
-    the write does not read the files it replaces -- and written with dynamic
-    partition overwrite; other partitions are not touched.  Partitioning by
-    landing month keeps incremental loads to the newest partitions.
-
-    A partition that a load empties is overwritten with no rows, by itself,
-    because dynamic overwrite leaves partitions without new rows as they are.
+    stored rows it replaces (found by a key-only lookup, left out where
+    ``by_key`` says that the key alone decides the partition).
+
+    Load N writes its partitions to ``{path}/load=N`` and then appends one file
+    to the table's commit list that names them.  Readers take each partition
+    from the newest load that committed it.  So they see all partitions of a
+    load at once, and a load stopped midway leaves the table as it was.  This
+    assumes one writer per table.  Partition values must be plain text that
+    needs no escaping in a folder name, or NULL.
+
+    ``columns`` fixes the stored columns; by default those of the first load stay.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        columns: list[str],
+        columns: list[str] | None,
         partition_name: str,
-        partition_value,
+        partition_value: Column,
         name: str | None = None,
+        by_key: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.columns = list(columns)
+        self.columns = list(columns) if columns else None
         self.part = partition_name
-        self.partition_value = partition_value
+        self.partition_value = partition_value.cast("string")
         self.name = name
-        self._schema = None
+        self.by_key = by_key
+        self._version: int | None = None
+        self._schema: StructType | None = None
+        self._placed: dict[str | None, int] = {}
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.path}_commits"
+
+    def data_path(self, version: int) -> str:
+        """Folder holding the partitions that load ``version`` wrote."""
+        return f"{self.path}/load={version}"
+
+    def _folder(self, part: str | None, version: int) -> str:
+        return f"{self.data_path(version)}/{self.part}={'__HIVE_DEFAULT_PARTITION__' if part is None else part}"
+
+    def current_version(self) -> int | None:
+        """Newest committed load; the commit list is read once, then tracked by this (single) writer.
 
-    def _stored(self) -> DataFrame | None:
-        if self._schema is None:
+        One row per partition reaches this process.
+        """
+        if self._version is None:
             try:
-                self._schema = self.spark.read.parquet(self.path).schema
+                commits = self.spark.read.parquet(self._commits)
             except AnalysisException:
                 return None
-        return self.spark.read.schema(self._schema).parquet(self.path)
+            newest = commits.groupBy("part").agg(F.max(F.struct("load", "filled", "schema")).alias("newest"))
+            rows = [(r["part"], r["newest"]) for r in newest.collect()]
+            self._placed = {part: newest["load"] for part, newest in rows if newest["filled"]}
+            last = max((newest for _, newest in rows), key=lambda newest: newest["load"])
+            self._version, self._schema = last["load"], StructType.fromJson(json.loads(last["schema"]))
+        return self._version
+
+    def exists(self) -> bool:
+        return self.current_version() is not None
+
+    def _read(self, placed: dict[str | None, int]) -> DataFrame:
+        """Rows of some partitions, with the partition column."""
+        schema = StructType([*self._schema.fields, StructField(self.part, StringType())])
+        if not placed:
+            return self.spark.createDataFrame([], schema)
+        folders = [self._folder(part, version) for part, version in placed.items()]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
     def read(self) -> DataFrame | None:
-        stored = self._stored()
-        return None if stored is None else stored.select(*self.columns)
-
-    def _write(self, df: DataFrame, dynamic: bool) -> None:
-        writer = df.write.mode("overwrite").partitionBy(self.part)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
-        self.spark.catalog.refreshByPath(self.path)
+        """The committed rows, or None before the first load."""
+        return self._read(self._placed).drop(self.part) if self.exists() else None
+
+    def _publish(self, rows: DataFrame, replaced: set[str | None]) -> None:
+        """Write ``rows`` as the next load, in place of the partitions ``replaced``."""
+        version, schema = (self.current_version() or 0) + 1, rows.schema
+        folder = self.data_path(version)
+        # Rebalancing writes few files per partition and still splits large ones over many tasks.
+        parted = rows.withColumn(self.part, self.partition_value).hint("rebalance", self.part)
+        parted.write.mode("overwrite").partitionBy(self.part).parquet(folder)
+        values = self.spark.read.schema(StructType([StructField(self.part, StringType())])).parquet(folder).distinct()
+        filled = {r[0] for r in values.collect()}
+        entries = [(version, part, part in filled, schema.json()) for part in filled | replaced or {None}]
+        entries = self.spark.createDataFrame(entries, "load int, part string, filled boolean, schema string")
+        entries.coalesce(1).write.mode("append").parquet(self._commits)
+        kept = {part: load for part, load in self._placed.items() if part not in replaced}
+        self._placed, self._version, self._schema = kept | dict.fromkeys(filled, version), version, schema
         if self.name:
-            register_table(self.spark, self.name, self.path)
+            self.register()
+
+    def register(self, name: str | None = None) -> None:
+        """Point a view of the catalog at the committed partitions, in one step."""
+        columns = ", ".join(f"`{c}`" for c in self._schema.names)
+        folders = ",".join(self._folder(part, version).removeprefix(f"{self.path}/") for part, version in self._placed.items())
+        source = f"parquet.`{self.path}/{{{folders}}}`"
+        if not self._placed:
+            columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._schema.fields)
+            source = "range(0)"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name or self.name} AS SELECT {columns} FROM {source}")
 
-    def upsert(self, source: DataFrame, keys: list[str], merge) -> None:
+    def commit(self, df: DataFrame) -> int:
+        """Replace all rows with ``df``."""
+        self.current_version()
+        self._publish(df.select(*(self.columns or df.columns)), set(self._placed))
+        return self._version
+
+    def upsert(self, source: DataFrame, keys: list[str], merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Merge ``source`` into the table with ``merge(target_rows, source_rows)``.
 
         ``merge`` receives the stored rows of the affected partitions and the
         source rows (both without the partition column) and returns the rows
-        those partitions should hold.
+        those partitions should hold.  A source without rows commits nothing.
         """
-        rows = source.select(*self.columns)
-        stored = self._stored()
-        if stored is None:
-            first = merge(rows.limit(0), rows).withColumn(self.part, self.partition_value)
-            self._write(first, dynamic=False)
-            self._schema = None
+        if not self.exists():
+            rows = source.select(*(self.columns or source.columns))
+            self._publish(merge(rows.limit(0), rows), set())
+            return
+        rows = store(source.select(*self._schema.names), "upsert")
+        touched = rows.select(self.partition_value.alias(self.part))
+        if not self.by_key:
+            stored = self._read(self._placed).select(*keys, self.part)
+            hits = stored.join(rows.select(*keys), null_safe_condition(stored, rows, keys), "left_semi")
+            touched = touched.union(hits.select(self.part))
+        affected = {r[0] for r in touched.distinct().collect()}
+        if affected:
+            scope = self._read({part: load for part, load in self._placed.items() if part in affected})
+            self._publish(merge(scope.drop(self.part), rows), affected)
+
+    def empty_old_versions(self) -> None:
+        """Overwrite partitions that newer loads replaced with no rows, so that no file holds what they held."""
+        if not self.exists():
             return
-        hits = stored.select(*keys, self.part).join(
-            rows.select(*keys), null_safe_condition(stored, rows, keys), "left_semi"
-        ).select(self.part)
-        incoming = rows.select(self.partition_value.alias(self.part))
-        affected = [r[0] for r in hits.union(incoming).distinct().collect()]
-        in_scope = F.col(self.part).isin([v for v in affected if v is not None])
-        if None in affected:
-            in_scope = in_scope | F.col(self.part).isNull()
-        scope = stored.filter(in_scope).select(*self.columns)
-        merged = materialize(merge(scope, rows).withColumn(self.part, self.partition_value))
-        present = {r[0] for r in merged.select(self.part).distinct().collect()}
-        self._write(merged, dynamic=True)
-        emptied = set(affected) - present
-        for value in emptied:
-            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-            merged.limit(0).drop(self.part).write.mode("overwrite").parquet(f"{self.path}/{self.part}={folder}")
-        if emptied:
-            self.spark.catalog.refreshByPath(self.path)
-        self._schema = None
+        none = self.spark.createDataFrame([], self._schema)
+        current = set(self._placed.values())
+        written = self.spark.read.parquet(self._commits).where("filled").select("load", "part").collect()
+        old = {self.data_path(load) for load, _ in written if load not in current}
+        old |= {self._folder(part, load) for load, part in written if load in current and self._placed.get(part) != load}
+        for folder in sorted(old):
+            if self.spark.read.schema(self._schema).parquet(folder).limit(1).count():
+                none.write.mode("overwrite").parquet(folder)

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.config import LakeConfig
+from strata.plans.dimensions import apply_customer_load, customer_dimension_table, customer_load
 from strata.plans.erasure import CustomerTables, erasure_requests
 from strata.plans.facts import LANDING_MONTH, landing_month
-from strata.plans.silver import clean_orders
+from strata.plans.silver import clean_customers, clean_orders
 from strata.plans.streams import STREAM_DAILY_PRODUCT_SALES_SQL
 from strata.plans.versioned_facts import STORED_COLUMNS, VERSIONED_COLUMNS, load_versioned_fact
 from strata.session import work_root
@@ -106,3 +107,15 @@ def test_versioned_fact_is_the_same_for_any_loads(spark, odd_dir, lake):
     files = sorted(spark.read.parquet(parts[0].path).inputFiles())
     load_versioned_fact(*parts, orders, customers, products)
     assert sorted(spark.read.parquet(parts[0].path).inputFiles()) == files
+
+
+def test_a_small_customer_load_leaves_most_buckets_alone(spark, small_dir, lake):
+    silver = clean_customers(tables.read_table(spark, small_dir, tables.CUSTOMERS))
+    table, when = customer_dimension_table(spark, lake), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    before = apply_customer_load(table, customer_load(silver, None, None), when)
+    files, keys = set(before.inputFiles()), _rows(before.select("customer_id", "DimCustomerKey", "start_date"))
+    ten = customer_load(silver, None, None).orderBy("customer_id").limit(10)
+    after = apply_customer_load(table, ten, when + dt.timedelta(days=1))
+    assert len(files - set(after.inputFiles())) <= 10 < len(files)
+    assert _rows(after.select("customer_id", "DimCustomerKey", "start_date")) == keys
+    assert after.where(F.col("update_date") > F.lit(when)).count() == 10

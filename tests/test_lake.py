@@ -66,3 +66,38 @@ def test_versioned_table_commits_new_versions(spark, root):
     table.commit(table.read().union(spark.createDataFrame([(2,)], "k int")))
     assert table.current_version() == 2
     assert _rows(VersionedTable(spark, f"{root}/v").read()) == [(1,), (2,)]
+
+
+def test_a_load_that_stops_before_its_commit_leaves_the_table_whole(spark, root, monkeypatch):
+    table = _table(spark, f"{root}/p")
+    first = [(1, 1, "a", "2024-01"), (2, 1, "x", "2024-02")]
+    table.upsert(spark.createDataFrame(first, SCHEMA), ["k"], _latest)
+    later = spark.createDataFrame([(1, 2, "b", "2024-01"), (2, 2, "y", "2024-03")], SCHEMA)
+
+    stopped = _table(spark, f"{root}/p")
+    stopped.exists()
+    # Partitions are written, but the list of commits cannot be.
+    monkeypatch.setattr(PartitionedTable, "_commits", property(lambda _: "nowhere://commits"))
+    with pytest.raises(Exception, match="nowhere"):
+        stopped.upsert(later, ["k"], _latest)
+    monkeypatch.undo()
+    assert _rows(_table(spark, f"{root}/p").read()) == first
+
+    again = _table(spark, f"{root}/p")
+    again.upsert(later, ["k"], _latest)
+    assert _rows(again.read()) == _rows(_table(spark, f"{root}/p").read()) == [(1, 2, "b", "2024-01"), (2, 2, "y", "2024-03")]
+
+
+def test_partitioned_table_without_rows_keeps_its_columns_and_view(spark, root):
+    schema = f"v{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE SCHEMA {schema}")
+    table = PartitionedTable(spark, f"{root}/e", None, "part", F.col("m"), f"{schema}.rows")
+    table.upsert(spark.createDataFrame([], SCHEMA), ["k"], _latest)
+    assert table.read().columns == spark.table(f"{schema}.rows").columns == ["k", "t", "v", "m"]
+    table.upsert(spark.createDataFrame([(1, 1, "a", None), (2, 1, "b", "2024-01")], SCHEMA), ["k"], _latest)
+    assert _rows(spark.table(f"{schema}.rows")) == [(1, 1, "a", None), (2, 1, "b", "2024-01")]
+    table.commit(spark.createDataFrame([(3, 1, "c", "2024-02")], SCHEMA))
+    assert _rows(spark.table(f"{schema}.rows")) == _rows(table.read()) == [(3, 1, "c", "2024-02")]
+    table.empty_old_versions()
+    assert spark.read.parquet(table.data_path(2)).count() == 0
+    assert _rows(table.read()) == [(3, 1, "c", "2024-02")]
