@@ -56,6 +56,15 @@ def publish_overwrite(df: DataFrame, path: str, name: str | None = None) -> None
         register_table(df.sparkSession, name, path)
 
 
+def create_table(df: DataFrame, path: str, name: str) -> None:
+    """Save ``df`` as a new table; if its name or its folder is taken, fail and leave both as they are."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        raise FileExistsError(f"table {name} exists already")
+    df.write.mode("error").parquet(path)
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+
+
 class VersionedTable:
     """A Parquet table updated by writing whole new versions.
 

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.config import LakeConfig
+from strata.plans import withdrawals
+from strata.plans.closes import close_books
 from strata.plans.dimensions import apply_customer_load, customer_dimension_table, customer_load
 from strata.plans.erasure import CustomerTables, erasure_requests
 from strata.plans.facts import LANDING_MONTH, landing_month
 from strata.plans.silver import clean_customers, clean_orders
 from strata.plans.streams import STREAM_DAILY_PRODUCT_SALES_SQL
 from strata.plans.versioned_facts import STORED_COLUMNS, VERSIONED_COLUMNS, load_versioned_fact
+from strata.plans.withdrawals import OrderTables
 from strata.session import work_root
 from strata.sources import tables
-from strata.sources.lake import PartitionedTable, VersionedTable
+from strata.sources.lake import PartitionedTable, VersionedTable, ensure_schema
 from strata.streaming import jobs
 from strata.streaming.ingest import compact_raw, ingest_dataset
 from strata.streaming.sources import stream_parquet
@@ -119,3 +124,40 @@ def test_a_small_customer_load_leaves_most_buckets_alone(spark, small_dir, lake)
     assert len(files - set(after.inputFiles())) <= 10 < len(files)
     assert _rows(after.select("customer_id", "DimCustomerKey", "start_date")) == keys
     assert after.where(F.col("update_date") > F.lit(when)).count() == 10
+
+
+def test_withdrawn_files_stay_out_and_stopped_withdrawals_finish(spark, odd_dir, lake, monkeypatch):
+    orders = tables.read_table(spark, odd_dir, tables.ORDERS)
+    customers = spark.createDataFrame([(1, 999999001)], "DimCustomerKey long, customer_id long")
+    products = orders.select("product_id").dropna().distinct().withColumn("is_current", F.lit(True))
+    faulty = F.pmod(F.xxhash64("source_file"), F.lit(3)) == 0
+    clean = OrderTables(spark, dataclasses.replace(lake, root=f"{lake.root}/clean", bronze_schema=f"c{lake.bronze_schema}"), customers, products)
+    clean.load(orders.where(~faulty))
+    want = _rows(clean.fact.read())
+
+    stored = OrderTables(spark, lake, customers, products)
+    stored.load(orders)
+    assert _rows(stored.fact.read()) != want
+    # The first withdrawal stops after the raw and silver orders were rewritten.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(withdrawals, "fact_rows", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stored.withdraw(orders.where(faulty))
+    stored.withdraw(orders.where(faulty))
+    assert _rows(stored.fact.read()) == want
+    assert _rows(stored.raw.read()) == _rows(orders.where(~faulty))
+    assert stored.silver.read().where(faulty).count() == 0
+
+    versions = [t.current_version() for t in (stored.raw, stored.silver, stored.fact, stored.withdrawn)]
+    stored.withdraw(orders.where(faulty))
+    stored.load(orders.where(faulty))
+    assert [t.current_version() for t in (stored.raw, stored.silver, stored.fact, stored.withdrawn)] == versions
+
+
+def test_a_close_is_never_written_again(spark, lake):
+    ensure_schema(spark, lake.gold_schema)
+    changes = spark.createDataFrame([(dt.date(2024, 1, 1), dt.date(2024, 1, 1), 2, Decimal("5.10"))], "booked_quarter date, sales_quarter date, orders long, sales decimal(38,2)")
+    close_books(lake, changes, dt.date(2024, 1, 1))
+    with pytest.raises(FileExistsError):
+        close_books(lake, changes.withColumn("orders", F.lit(9)), dt.date(2024, 1, 1))
+    assert _rows(spark.table(lake.gold_table("sales_close_2024_q1"))) == [(dt.date(2024, 1, 1), 2, Decimal("5.10"))]
