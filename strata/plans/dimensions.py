@@ -27,7 +27,7 @@ from strata.sources.lake import PartitionedTable, ensure_schema
 
 CUSTOMER_KEY = "DimCustomerKey"
 DIM_CUSTOMERS = "dim_customers"
-CUSTOMER_BUCKETS = 64
+CUSTOMER_BUCKETS = 32
 
 
 def customer_dimension_table(spark: SparkSession, config: LakeConfig, register: bool = True) -> PartitionedTable:
