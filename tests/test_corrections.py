@@ -16,6 +16,7 @@ from strata.plans.closes import close_books
 from strata.plans.dimensions import apply_customer_load, customer_dimension_table, customer_load
 from strata.plans.erasure import CustomerTables, erasure_requests
 from strata.plans.facts import LANDING_MONTH, landing_month
+from strata.plans.placeholders import load_with_placeholders
 from strata.plans.silver import clean_customers, clean_orders
 from strata.plans.streams import STREAM_DAILY_PRODUCT_SALES_SQL
 from strata.plans.versioned_facts import STORED_COLUMNS, VERSIONED_COLUMNS, load_versioned_fact
@@ -161,3 +162,16 @@ def test_a_close_is_never_written_again(spark, lake):
     with pytest.raises(FileExistsError):
         close_books(lake, changes.withColumn("orders", F.lit(9)), dt.date(2024, 1, 1))
     assert _rows(spark.table(lake.gold_table("sales_close_2024_q1"))) == [(dt.date(2024, 1, 1), 2, Decimal("5.10"))]
+
+
+def test_placeholders_are_filled_under_their_key(spark, small_dir, lake):
+    silver = customer_load(clean_customers(tables.read_table(spark, small_dir, tables.CUSTOMERS)), None, None)
+    table, when = customer_dimension_table(spark, lake), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    ids = silver.select("customer_id").union(spark.createDataFrame([(-1,), (None,)], "customer_id long"))
+    first = load_with_placeholders(table, silver.limit(0), ids, when)
+    keys = _rows(first.select("customer_id", "DimCustomerKey", "start_date"))
+    assert len(keys) == silver.count() + 1 and first.where("NOT is_placeholder").count() == 0
+    for _ in range(2):
+        filled = load_with_placeholders(table, silver, ids, when + dt.timedelta(days=90))
+        assert _rows(filled.select("customer_id", "DimCustomerKey", "start_date")) == keys
+        assert [r[0] for r in filled.where("is_placeholder").select("customer_id").collect()] == [-1]
