@@ -12,12 +12,16 @@ metadata log, so readers of the bronze folder never see partial batches.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections import defaultdict
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -164,6 +168,9 @@ def bronze_count(spark: SparkSession, config: LakeConfig, dataset: str) -> DataF
 
 # ---------------------------------------------------------------- files read one by one
 
+# Where a Parquet footer keeps the schema of the Spark table that was written.
+SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+
 # Fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = StructType([
     StructField("path", StringType()),
@@ -173,6 +180,45 @@ BINARY_FILE_SCHEMA = StructType([
 ])
 
 
+# Files up to this size are read whole for their footers, many in one job; larger ones are opened singly.
+SMALL_FILE_BYTES = 16 << 20
+
+
+def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``path`` and a digest of the column layout from ``path`` and ``footer`` of Parquet files."""
+    for batch in batches:
+        layouts = []
+        for footer in batch.column("footer").to_pylist():
+            found = pq.read_metadata(pa.BufferReader(b"PAR1" + footer))
+            # The first line of the description names the Python object.
+            columns = str(found.schema).split("\n", 1)[1].encode()
+            layouts.append(hashlib.sha256(columns + (found.metadata or {}).get(SPARK_SCHEMA, b"")).hexdigest())
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(layouts, pa.string())], names=["path", "layout"])
+
+
+def files_by_schema(spark: SparkSession, lengths: dict[str, int]) -> dict[str, list[str]]:
+    """The Parquet files among the keys of ``lengths``, which gives their sizes, by their schema as JSON.
+
+    One job reads the footers of all small files; then one file of each layout is asked for its schema.
+    """
+    alike = defaultdict(list)
+    small = [path for path, length in lengths.items() if length <= SMALL_FILE_BYTES]
+    if small:
+        # A file ends with its footer, the footer's length in four bytes, lowest first, and four letters.
+        size = F.conv(F.concat(*[F.hex(F.substring("content", -at, 1)) for at in (5, 6, 7, 8)]), 16, 10).cast("int") + 8
+        files = spark.read.format("binaryFile").load(small)
+        footers = files.select("path", F.col("content").substr(-size, size).alias("footer"))
+        for path, layout in footers.mapInArrow(_layouts, "path string, layout string").collect():
+            alike[layout].append(path)
+    groups = [*alike.values(), *([path] for path, length in lengths.items() if length > SMALL_FILE_BYTES)]
+    with ThreadPoolExecutor(16) as pool:
+        schemas = list(pool.map(lambda paths: spark.read.parquet(paths[0]).schema.json(), groups))
+    found = defaultdict(list)
+    for schema, paths in zip(schemas, groups):
+        found[schema] += paths
+    return found
+
+
 def ingest_changing_files(
     spark: SparkSession, config: LakeConfig, dataset: str, schema: str, max_files_per_trigger: int = 1000
 ) -> DataFrame:
@@ -190,12 +236,7 @@ def ingest_changing_files(
         def reader():
             return batch.sparkSession.read.option("recursiveFileLookup", "true")
 
-        paths = [row["path"] for row in batch.collect()]
-        with ThreadPoolExecutor(16) as pool:
-            footers = list(pool.map(lambda path: reader().parquet(path).schema.json(), paths))
-        alike = defaultdict(list)
-        for path, footer in zip(paths, footers):
-            alike[footer].append(path)
+        alike = files_by_schema(batch.sparkSession, {row["path"]: row["length"] for row in batch.collect()})
         parts = [
             fit_exactly(reader().schema(StructType.fromJson(json.loads(footer))).parquet(*some), wanted)
             for footer, some in alike.items()
@@ -207,7 +248,7 @@ def ingest_changing_files(
         spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .load(config.landing(dataset)).select("path").writeStream
+        .load(config.landing(dataset)).select("path", "length").writeStream
         .option("checkpointLocation", config.checkpoint(f"ingest_changing_{dataset}"))
         .foreachBatch(apply)
         .trigger(availableNow=True)

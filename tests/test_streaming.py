@@ -267,3 +267,18 @@ def test_files_with_other_types_do_not_block_an_ingest(spark, lake):
         assert _rows(ingest_changing_files(spark, lake, "orders", schema), "id", "amount", "_rescued_data") == want
     _land(spark, [(3, 4)], "id long, amount long", lake.landing("orders"))
     assert _rows(ingest_changing_files(spark, lake, "orders", schema), "id", "amount", "_rescued_data") == [*want, (3, 4.0, None)]
+
+
+def test_files_of_one_layout_are_asked_for_their_schema_once(spark, lake, monkeypatch):
+    from pyspark.sql import DataFrameReader
+    from strata.streaming.ingest import ingest_changing_files
+
+    # Made-up deliveries: twelve files of two layouts.
+    for kind in ("double", "string"):
+        rows = spark.range(600).select("id", F.col("id").cast(kind).alias("amount"))
+        rows.repartition(6).write.mode("append").parquet(lake.landing("orders"))
+    opened, parquet = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **options: opened.append(paths) or parquet(self, *paths, **options))
+    found = ingest_changing_files(spark, lake, "orders", "id long, amount double")
+    assert found.where("amount = id").count() == found.where("_rescued_data IS NOT NULL").count() == 600
+    assert len(opened) == 4
