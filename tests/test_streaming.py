@@ -20,7 +20,7 @@ from strata.sources import tables
 from strata.sources.lake import VersionedTable
 from strata.streaming import jobs
 from strata.streaming.ingest import ingest_dataset
-from strata.streaming.sources import stream_parquet
+from strata.streaming.sources import stream_parquet, stream_table
 
 
 @pytest.fixture
@@ -282,3 +282,14 @@ def test_files_of_one_layout_are_asked_for_their_schema_once(spark, lake, monkey
     found = ingest_changing_files(spark, lake, "orders", "id long, amount double")
     assert found.where("amount = id").count() == found.where("_rescued_data IS NOT NULL").count() == 600
     assert len(opened) == 4
+
+
+def test_first_batch_of_the_fact_is_stored_without_a_merge(spark, lake, small_dir, monkeypatch):
+    merges, merge = [], jobs.merge_latest
+    monkeypatch.setattr(jobs, "merge_latest", lambda *args: merges.append(args) or merge(*args))
+    customers = spark.createDataFrame([(1, 5)], "customer_id long, DimCustomerKey long")
+    products = spark.createDataFrame([], "product_id long, is_current boolean")
+    orders = tables.read_table(spark, small_dir, tables.ORDERS)
+    fact = jobs.fact_order_stream(stream_table(spark, small_dir, tables.ORDERS), lake, customers, products)
+    assert fact.count() == fact.select("order_id").distinct().count() == orders.select("order_id").distinct().count()
+    assert not merges
