@@ -1,14 +1,16 @@
-"""Near-duplicate documents by the Jaccard similarity of their shingle sets, with tensored MinHash tables.
+"""Near-duplicate documents by the Jaccard similarity of their shingle sets, with MinHash tables.
 
-Instead of fresh minhashes for every table, two small collections of short keys
-are made, and each pair of a key from either is the key of one table: 12 and 12
-keys of three minhashes each, 72 in all, serve 144 tables that would need 864.
-Two sets at the limit of 0.8 meet in at least one table in 9,996 of 10,000 cases.
+Each set has one key of five minhashes in each of 24 tables.  Two sets at the
+limit of 0.8 meet in at least one table in 9,999 of 10,000 cases.
 
 Equal sets count once.  Where sets meet, no pairs within a group are formed:
 each set is checked against the group's most central one, the set that meets
 most others.  Only sets that this leaves apart from the others they met are
-then checked against all of those.  Links are confirmed on the full sets.
+then checked against all of those.
+
+A short sketch of each set tells at least how many shingles two sets do not
+share.  It rules out most pairs that only have a passage in common; the others
+are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -27,10 +29,11 @@ from strata.session import store
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-# Keys in each of the two collections, and minhashes in each key.
-KEYS = 12
-MINHASHES = 3
-_CHUNK = 1 << 12
+# Tables, and minhashes in the key of each.
+KEYS = 24
+MINHASHES = 5
+SKETCH_BITS = 1024
+_CHUNK = 1 << 10
 
 
 def shingler(shingle_words: int) -> Callable[[str], np.ndarray]:
@@ -55,17 +58,27 @@ def shingler(shingle_words: int) -> Callable[[str], np.ndarray]:
 
 
 def table_keys(shingles: np.ndarray, keys: int = KEYS, minhashes: int = MINHASHES) -> np.ndarray:
-    """The two collections of keys of a set that is not empty, one row each."""
-    odd = np.random.default_rng(1).integers(1 << 63, size=(2, 2 * keys * minhashes), dtype="u8") * np.uint64(2) + np.uint64(1)
-    least = np.full(odd.shape[1], np.iinfo("u8").max, "u8")
-    for at in range(0, len(shingles), _CHUNK):
-        values = (shingles[at : at + _CHUNK, None] ^ odd[0]) * odd[1]
-        least = np.minimum(least, (values ^ (values >> np.uint64(31))).min(axis=0))
-    return (least.reshape(2, keys, minhashes) * odd[1, :minhashes]).sum(axis=2, dtype="u8").view("i8")
+    """The keys of a set that is not empty, one for each table, as one row."""
+    odd = np.random.default_rng(1).integers(1 << 63, size=keys * minhashes, dtype="u8") * np.uint64(2) + np.uint64(1)
+    short, factors = (shingles >> np.uint64(32)).astype("u4"), (odd >> np.uint64(32)).astype("u4") | np.uint32(1)
+    least = np.full(len(odd), np.iinfo("u4").max, "u4")
+    for at in range(0, len(short), _CHUNK):
+        least = np.minimum(least, (short[at : at + _CHUNK, None] * factors).min(axis=0))
+    return (least * odd).reshape(1, keys, minhashes).sum(axis=2, dtype="u8").view("i8")
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each group of shingles, set if the set has an odd number of them.
+
+    Shingles that two sets share change the same bits in both, so their sketches
+    differ in at most as many bits as there are shingles in only one of them.
+    """
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).view("i8"), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype("u1")).view("i8")
 
 
 def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per row: size and 128-bit hash of the set, and its keys; nulls for an empty set."""
+    """Per row: size and 128-bit hash of the set, its keys and its sketch; nulls for an empty set."""
 
     def start():
         shingles_of = shingler(shingle_words)
@@ -74,76 +87,66 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
             shingles = shingles_of(text)
             if not len(shingles):
                 return 0, None, None, None
-            first, second = table_keys(shingles)
-            return len(shingles), xxhash.xxh3_128_digest(shingles), first, second
+            return len(shingles), xxhash.xxh3_128_digest(shingles), table_keys(shingles)[0], sketch(shingles)
 
         return of
 
-    return map_texts(docs, start, "n_shingles bigint, digest binary, first array<bigint>, second array<bigint>")
-
-
-def _places(sets: DataFrame) -> DataFrame:
-    """``place`` and ``id``: where each set stands in every table."""
-    rows = sets.select("id", "second", F.posexplode("first").alias("i", "x")).select("id", "i", "x", F.posexplode("second").alias("j", "y"))
-    return rows.select(F.xxhash64("i", "j", "x", "y").alias("place"), "id")
+    return map_texts(docs, start, "n_shingles bigint, digest binary, keys array<bigint>, sketch array<bigint>")
 
 
 def _meetings(sets: DataFrame) -> DataFrame:
     """``place`` and ``id`` of the sets that meet another one there."""
-    shared = store(_places(sets).groupBy("place").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most"), "shared-places")
-    # Only sets that have a key in common with the least set of a shared place can be in one.
-    keys = sets.select("id", F.posexplode("first").alias("i", "x"))
-    least = keys.join(shared.select(F.col("least").alias("id")).distinct(), "id", "left_semi").select("i", "x").distinct()
-    near = sets.join(keys.join(least, ["i", "x"], "left_semi").select("id").distinct(), "id", "left_semi")
-    return store(_places(near).join(shared.select("place"), "place"), "set-meetings")
-
-
-def _first_meeting(a: str, b: str) -> Column:
-    """The first place where two sets meet, from columns that hold their keys."""
-    common = [
-        F.coalesce(*[F.when(F.col(f"{a}.{keys}")[i] == F.col(f"{b}.{keys}")[i], F.struct(F.lit(i).alias("at"), F.col(f"{a}.{keys}")[i].alias("key"))) for i in range(KEYS)])
-        for keys in ("first", "second")
-    ]
-    return F.xxhash64(common[0]["at"], common[1]["at"], common[0]["key"], common[1]["key"])
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough; ``b`` may be in very many pairs."""
-    left = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-    both = salted_lookup(left, sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b", "a", how="inner", detect_from=pairs)
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(100 * common >= min_percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    places = sets.select(F.explode("keys").alias("place"), "id")
+    shared = places.groupBy("place").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    return store(places.join(store(shared.select("place"), "shared-places"), "place"), "set-meetings")
 
 
-def _links(docs: DataFrame, sets: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """Pairs of similar sets that connect all sets which similar pairs connect."""
-    meetings = _meetings(sets)
+def _may_link(a: str, b: str, min_percent: int) -> Column:
+    """False where the sizes and sketches of two sets prove that they are not similar enough."""
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    bits = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_BITS // 64))
+    return (100 + min_percent) * F.greatest(bits, F.abs(sizes[0] - sizes[1])) <= (100 - min_percent) * (sizes[0] + sizes[1])
+
+
+def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` with ``of_a`` and ``of_b`` from ``values``, an id and a value; ``b`` may be in very many pairs."""
+    return salted_lookup(pairs.join(values.toDF("a", "of_a"), "a"), values.toDF("b", "of_b"), "b", "a", how="inner", detect_from=pairs)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are similar enough."""
 
     def start():
         shingles_of = shingler(shingle_words)
         return lambda text: (shingles_of(text).view("i8"),)
 
-    texts = docs.join(meetings.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    full = store(map_texts(texts, start, "shingles array<bigint>"), "met-sets")
+    pairs = store(pairs, "likely-links")
+    texts = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
+    both = _with_both(pairs, store(map_texts(texts, start, "shingles array<bigint>"), "full-sets"))
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return store(both.where(100 * common >= min_percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"), "set-links")
+
+
+def _links(docs: DataFrame, sets: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Pairs of sets that connect all sets which similar pairs connect."""
+    meetings = _meetings(sets)
+    sketches = sets.select("id", F.struct("n_shingles", "sketch").alias("set"))
 
     met = meetings.groupBy("place").agg(F.count(F.lit(1)).alias("met"))
     central = meetings.join(meetings.join(met, "place").groupBy("id").agg(F.sum("met").alias("weight")), "id")
     centres = central.groupBy("place").agg(F.max(F.struct("weight", "id")).alias("centre")).select("place", F.col("centre.id").alias("b"))
     tried = meetings.join(centres, "place").where("id <> b").groupBy(F.col("id").alias("a"), "b").agg(F.count(F.lit(1)).alias("times"))
     nearest = tried.groupBy("a").agg(F.max(F.struct("times", "b")).alias("centre")).select("a", F.col("centre.b").alias("b"))
-    found = store(_confirmed(nearest, full, min_percent), "set-links")
+    likely = _with_both(store(nearest, "nearest-centres"), sketches).where(_may_link("of_a", "of_b", min_percent)).select("a", "b")
+    groups = components(_confirmed(likely, docs, shingle_words, min_percent))
 
-    groups = components(found)
     grouped = meetings.join(groups, F.col("id") == F.col("node"), "left").select("place", "id", F.coalesce("component", "id").alias("in"))
     main = grouped.groupBy("place", "in").agg(F.count(F.lit(1)).alias("n")).groupBy("place").agg(F.max(F.struct("n", "in")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    mixed = grouped.join(main.where("groups > 1"), "place").join(sets.select("id", F.struct("first", "second", "n_shingles").alias("keys")), "id")
-    apart = mixed.where("in <> main.in").select("place", F.col("id").alias("a"), F.col("in").alias("a_in"), F.col("keys").alias("a_keys"))
-    # Each pair counts at the first place where it meets, and only if its sizes allow for a link.
-    sizes = F.col("a_keys.n_shingles"), F.col("keys.n_shingles")
-    alike = 100 * F.least(*sizes) >= min_percent * F.greatest(*sizes)
-    rest = apart.join(mixed, "place").where((F.col("a_in") != F.col("in")) & alike & (_first_meeting("a_keys", "keys") == F.col("place")))
+    mixed = store(grouped.join(main.where("groups > 1"), "place").join(sketches, "id").select("place", "id", "in", "set", F.col("main.in").alias("main")), "mixed-places")
+    apart = mixed.where("in <> main").select("place", F.col("id").alias("a"), F.col("in").alias("a_in"), F.col("set").alias("a_set"))
+    rest = apart.join(mixed, "place").where((F.col("a_in") != F.col("in")) & _may_link("a_set", "set", min_percent))
     rest = rest.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-    return found.union(_confirmed(rest, full, min_percent))
+    return groups.union(_confirmed(rest, docs, shingle_words, min_percent))
 
 
 def near_duplicate_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -157,7 +160,7 @@ def near_duplicate_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min
     links with its copies alone.
     """
     rows = store(_signatures(docs, shingle_words), "set-signatures")
-    sets = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.min("first").alias("first"), F.min("second").alias("second"))
+    sets = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"), *[F.min(c).alias(c) for c in ("n_shingles", "keys", "sketch")])
     sets = store(sets, "distinct-sets")
     groups = components(_links(docs, sets.where("id IS NOT NULL"), shingle_words, min_percent))
     least = sets.select("digest", "id").join(groups, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("least"))

@@ -76,3 +76,31 @@ def test_similar_sets_meet_in_a_table():
         a, b = near_sets.table_keys(np.append(common, rest[:10])), near_sets.table_keys(np.append(common, rest[10:]))
         missed += not (a == b).any(axis=1).all()
     assert missed <= 3
+
+
+def test_texts_with_only_a_passage_in_common_are_not_compared_in_full(spark, monkeypatch):
+    """Made-up texts around one long passage: pairs grow with the square of such a group, so sketches must rule them out."""
+    rng, words = random.Random(7), [f"w{i}" for i in range(5000)]
+    passage, compared = rng.choices(words, k=200), []
+    texts = [" ".join(passage + rng.choices(words, k=80)) for _ in range(60)] + [" ".join(passage)] * 2
+    texts += [texts[0] + " and more", texts[1] + " and more"]
+    confirmed = near_sets._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_sets, "_confirmed", counted)
+    rows = list(enumerate(texts))
+    got = near_sets.near_duplicate_sets(spark.createDataFrame(rows, "doc_id bigint, text string"), 2).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == all_components(rows, 2)
+    assert sum(compared) <= len(texts)
+
+
+@pytest.mark.parametrize("size", [1, 40, 3000])
+def test_sketches_never_differ_in_more_bits_than_sets_in_shingles(size):
+    rng = np.random.default_rng(size)
+    for apart in (0, 1, size // 3):
+        common, more = rng.integers(1 << 62, size=size, dtype="u8"), rng.integers(1 << 62, size=apart, dtype="u8")
+        bits = np.unpackbits((near_sets.sketch(common) ^ near_sets.sketch(np.append(common, more))).view("u1")).sum()
+        assert bits <= apart and (bits > 0) == (apart > 0)
