@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.config import LakeConfig
-from strata.plans import withdrawals
+from strata.plans import landing, withdrawals
 from strata.plans.closes import close_books
 from strata.plans.dimensions import apply_customer_load, customer_dimension_table, customer_load
 from strata.plans.erasure import CustomerTables, erasure_requests
@@ -175,3 +175,22 @@ def test_placeholders_are_filled_under_their_key(spark, small_dir, lake):
         filled = load_with_placeholders(table, silver, ids, when + dt.timedelta(days=90))
         assert _rows(filled.select("customer_id", "DimCustomerKey", "start_date")) == keys
         assert [r[0] for r in filled.where("is_placeholder").select("customer_id").collect()] == [-1]
+
+
+def test_order_lines_are_parsed_once(spark, lake, monkeypatch):
+    """The lines are made up for the test; one has no order id."""
+    append, plans = landing._append_raw, []
+
+    def recorded(rows, *args):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return append(rows, *args)
+
+    monkeypatch.setattr(landing, "_append_raw", recorded)
+    bodies = ['{"order_id": 1, "quantity": 2}', '{"quantity": 3}']
+    lines = spark.createDataFrame([("landing/json/orders/a", i, body) for i, body in enumerate(bodies)], "source_file string, line_no int, body string").withColumn("landed_at", F.current_timestamp())
+    columns = "order_id bigint, customer_id bigint, product_id bigint, order_date string, total_amount double, quantity bigint, channel string, source_file string, landed_at timestamp"
+    none = spark.createDataFrame([], columns)
+    got = landing.all_raw_orders(spark, lake, none, none, lines).select("order_id", "quantity").collect()
+    assert [tuple(r) for r in got] == [(1, 2)]
+    assert spark.read.parquet(lake.quarantine("orders")).select("quantity").collect()[0][0] == 3
+    assert "Aggregate" not in plans[0] and "body" not in plans[0]
