@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from strata.config import LakeConfig
 from strata.functions import utc_date
-from strata.operators.merge import merge_upsert
+from strata.operators.joins import are_few
 from strata.plans.dimensions import run_customer_loads
 from strata.plans.facts import FACT_COLUMNS, FACT_ORDERS_SQL, LANDING_MONTH, fact_rows, fact_table, landing_month, product_dimension_table, upsert_fact
 from strata.plans.products import product_history
 from strata.plans.silver import clean_customers, clean_orders, clean_products
+from strata.session import store
 from strata.sources import tables
 from strata.sources.lake import PartitionedTable, VersionedTable, ensure_schema
 
@@ -41,9 +42,12 @@ class OrderTables:
         """Add records to all tables, but for those of withdrawn files.  A file loaded again replaces its rows."""
         withdrawn = self.withdrawn.read()
         new = records if withdrawn is None else records.join(withdrawn, FILE, "left_anti").select(*records.columns)
-        for table, rows in ((self.raw, new), (self.silver, clean_orders(new))):
-            table.upsert(rows, [FILE], lambda stored, new: _without(stored, new).unionByName(new))
-        landed = self.silver.read().join(new.select("order_id").distinct(), "order_id", "left_semi")
+        first = not self.fact.exists()
+        self.raw.replace(new, [FILE])
+        self.silver.follow(self.raw, clean_orders)
+        landed = self.silver.read()
+        if not first:
+            landed = landed.join(new.select("order_id").distinct(), "order_id", "left_semi")
         upsert_fact(self.fact, fact_rows(landed, *self.dimensions))
 
     def withdraw(self, files: DataFrame) -> None:
@@ -56,22 +60,16 @@ class OrderTables:
         if known is None or new.limit(1).count():
             self.withdrawn.commit(new if known is None else known.unionByName(new))
         withdrawn = self.withdrawn.read()
-        for table in (self.raw, self.silver):
-            table.upsert(table.read().join(withdrawn, FILE, "left_semi"), [FILE], _without)
+        self.raw.replace(self.raw.read().limit(0), [FILE], withdrawn)
+        self.silver.follow(self.raw, clean_orders)
 
         stale = self.fact.read().join(withdrawn, FILE, "left_semi")
-        remaining = fact_rows(self.silver.read().join(stale.select("order_id"), "order_id", "left_semi"), *self.dimensions)
-        # An order without any other record keeps its stale row as the sign to drop it.
-        gone = stale.join(remaining.select("order_id"), "order_id", "left_anti")
-
-        def repaired(stored: DataFrame, rows: DataFrame) -> DataFrame:
-            return merge_upsert(stored, rows, ["order_id"], check=False).join(withdrawn, FILE, "left_anti").select(*stored.columns)
-
-        self.fact.upsert(remaining.unionByName(gone.select(*remaining.columns)), ["order_id"], repaired)
-
-
-def _without(stored: DataFrame, files: DataFrame) -> DataFrame:
-    return stored.join(files.select(FILE).distinct(), FILE, "left_anti").select(*stored.columns)
+        # Few orders have other records, so these orders are found by their ids alone.
+        orders = store(self.silver.read().select("order_id").join(stale.select("order_id"), "order_id", "left_semi").distinct(), "withdrawal")
+        left = self.silver.read().join(F.broadcast(orders) if are_few(orders) else orders, "order_id", "left_semi")
+        remaining = fact_rows(left, *self.dimensions)
+        # The stale rows are those of withdrawn files.
+        self.fact.replace(remaining, [FILE], withdrawn)
 
 
 def withdraw_order_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,3 +101,39 @@ def test_partitioned_table_without_rows_keeps_its_columns_and_view(spark, root):
     table.empty_old_versions()
     assert spark.read.parquet(table.data_path(2)).count() == 0
     assert _rows(table.read()) == [(3, 1, "c", "2024-02")]
+
+
+def test_replacing_rows_writes_only_partitions_that_change(spark, root):
+    table = _table(spark, f"{root}/r")
+    table.replace(spark.createDataFrame([(1, 1, "a", "2024-01"), (2, 1, "b", "2024-01"), (3, 1, "c", "2024-02"), (4, 1, "d", None)], SCHEMA), ["k"])
+    kept = {f for f in table.read().inputFiles() if "part=2024-02" in f}
+    # Key 1 moves to a new partition; key 2 stays in the one it leaves.
+    table.replace(spark.createDataFrame([(1, 2, "A", "2024-03"), (4, 2, "D", None)], SCHEMA), ["k"])
+    want = [(1, 2, "A", "2024-03"), (2, 1, "b", "2024-01"), (3, 1, "c", "2024-02"), (4, 2, "D", None)]
+    assert _rows(table.read()) == _rows(_table(spark, f"{root}/r").read()) == want
+    assert kept and kept <= set(table.read().inputFiles())
+
+    none = table.read().limit(0)
+    table.replace(none, ["k"])
+    table.replace(none, ["k"], spark.createDataFrame([(9,)], "k int"))
+    assert table.current_version() == 2
+    table.replace(none, ["v"], spark.createDataFrame([("c",), ("b",)], "v string"))
+    assert _rows(table.read()) == [want[0], want[3]]
+
+
+def test_a_table_follows_another_partition_by_partition(spark, root):
+    source, copy = _table(spark, f"{root}/s"), _table(spark, f"{root}/c")
+
+    def doubled(rows):
+        return rows.withColumn("t", F.col("t") * 2)
+
+    source.replace(spark.createDataFrame([(1, 1, "a", "2024-01"), (2, 1, "b", "2024-02")], SCHEMA), ["k"])
+    copy.follow(source, doubled)
+    files = {f for f in copy.read().inputFiles() if "part=2024-02" in f}
+    # Two loads pass before the copy follows again, and the first empties a partition.
+    source.replace(spark.createDataFrame([(1, 5, "a", "2024-03")], SCHEMA), ["k"])
+    source.replace(spark.createDataFrame([(3, 1, "c", "2024-03")], SCHEMA), ["k"])
+    copy = _table(spark, f"{root}/c")
+    copy.follow(source, doubled)
+    assert _rows(copy.read()) == _rows(doubled(source.read())) == [(1, 10, "a", "2024-03"), (2, 2, "b", "2024-02"), (3, 2, "c", "2024-03")]
+    assert files and files <= set(copy.read().inputFiles())
