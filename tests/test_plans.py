@@ -6,9 +6,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import customers, orders, reports, silver
 from strata.plans.common import current_orders
+from strata.plans.facts import fact_rows
 from strata.sources import tables
 
 
@@ -67,3 +69,18 @@ def test_current_orders_is_one_aggregation(spark, small_dir):
 def test_region_lookup_is_broadcast(spark, small_dir):
     text = plan(customers.customers_with_regions(spark, small_dir))
     assert "BroadcastHashJoin" in text
+
+
+def test_only_ids_of_orders_travel_to_the_dimensions(spark, small_dir):
+    orders = silver.clean_orders(tables.read_table(spark, small_dir, tables.ORDERS))
+    some = orders.where("customer_id IS NOT NULL AND product_id IS NOT NULL").limit(1).drop("order_id").crossJoin(spark.createDataFrame([(None,), (7,)], "order_id long"))
+    dim_customers = some.select(F.lit(5).cast("long").alias("DimCustomerKey"), "customer_id").distinct()
+    dim_products = some.select("product_id", F.lit(True).alias("is_current")).distinct()
+    large = spark.createDataFrame([], "DimCustomerKey long, customer_id long"), spark.createDataFrame([], "product_id long, is_current boolean")
+    nodes = plan(fact_rows(orders, *large)).split("\n\n")
+    moved = [n for n in nodes if " Exchange\n" in n and ("hashpartitioning(customer_id" in n or "hashpartitioning(product_id" in n)]
+    assert any("order_id" in n for n in moved) and not any("source_file" in n for n in moved)
+    # Records without an order id find their keys too.
+    product = some.first()["product_id"]
+    got = fact_rows(some.select(*orders.columns), dim_customers, dim_products).select("order_id", "DimCustomerKey", "DimProductKey").collect()
+    assert sorted(map(tuple, got), key=repr) == [(7, 5, product), (None, 5, product)]
