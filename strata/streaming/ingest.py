@@ -30,6 +30,7 @@ from pyspark.sql.utils import AnalysisException
 
 from strata.config import LakeConfig
 from strata.operators.rescue import RESCUE_COLUMN, fit_exactly, rescue_to_schema
+from strata.session import CODEC
 from strata.sources.lake import ensure_schema, register_table
 from strata.sources.landing_lines import csv_records, csv_short, json_rejects, parse_csv_records, parse_json_lines
 from strata.streaming.sources import run_until_drained, stream_parquet
@@ -88,6 +89,7 @@ def start_ingest(
         rescue_to_schema(stream, schema)
         .writeStream.format("parquet")
         .outputMode("append")
+        .option("compression", CODEC)
         .option("path", config.bronze(dataset))
         .option("checkpointLocation", config.checkpoint(f"ingest_{dataset}"))
         .trigger(availableNow=True)
