@@ -84,3 +84,13 @@ def test_only_ids_of_orders_travel_to_the_dimensions(spark, small_dir):
     product = some.first()["product_id"]
     got = fact_rows(some.select(*orders.columns), dim_customers, dim_products).select("order_id", "DimCustomerKey", "DimProductKey").collect()
     assert sorted(map(tuple, got), key=repr) == [(7, 5, product), (None, 5, product)]
+
+
+def test_order_records_move_as_they_are_read(spark, small_dir):
+    """They are not sorted by order id first, and without a product dimension no product key is looked up."""
+    orders = silver.clean_orders(tables.read_table(spark, small_dir, tables.ORDERS))
+    dim_customers = spark.createDataFrame([], "DimCustomerKey long, customer_id long")
+    rows = fact_rows(orders, dim_customers, None)
+    moved = [n for n in plan(rows).split("\n\n") if " Exchange\n" in n and "hashpartitioning(order_id" in n and "source_file" in n]
+    assert moved and all("REPARTITION_BY_COL" in n for n in moved)
+    assert rows.where("DimProductKey IS NOT NULL").count() == 0
