@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from strata.operators.joins import null_safe_condition
 from strata.operators.keys import assign_keys, assign_keys_above
 from strata.operators.merge import merge_upsert
+from strata.session import store
 
 
 def type1_rows(
@@ -48,7 +49,8 @@ def type1_rows(
     stored = dim.select(
         F.col(key).alias("__key"), F.col(surrogate).alias("__sk"), F.col(start_col).alias("__start")
     )
-    joined = source.join(stored, source[key].eqNullSafe(stored["__key"]), "left")
+    # Numbering reads its input more than once, so the load is worked out and looked up only here.
+    joined = store(source.join(stored, source[key].eqNullSafe(stored["__key"]), "left").drop("__key"), "type1")
     known = joined.filter(F.col("__sk").isNotNull()).select(
         F.col("__sk").alias(surrogate), *cols, F.col("__start").alias(start_col), stamp.alias(update_col)
     )

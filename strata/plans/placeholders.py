@@ -24,6 +24,7 @@ from strata.plans.dimensions import (
 )
 from strata.plans.facts import fact_rows, fact_table, upsert_fact
 from strata.plans.silver import clean_customers, clean_orders
+from strata.session import store
 from strata.sources import tables
 from strata.sources.lake import PartitionedTable
 
@@ -41,16 +42,24 @@ def load_with_placeholders(table: PartitionedTable, customers: DataFrame, orders
     return apply_customer_load(table, load, as_of)
 
 
+def first_orders(orders: DataFrame) -> DataFrame:
+    """When the first order of each customer landed; a later load finds the customer in the dimension.
+
+    The orders are read once for all loads.
+    """
+    return store(orders.groupBy("customer_id").agg(F.min("landed_at").alias("landed_at")), "first_orders")
+
+
 def dim_customers_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after one load per landing quarter of customers and orders; the fact is loaded with its keys."""
     config = LakeConfig.fresh(spark, "dim_customers_placeholders")
     customers = clean_customers(tables.read_table(spark, data_dir, tables.CUSTOMERS))
     orders = tables.read_table(spark, data_dir, tables.ORDERS)
+    buyers = first_orders(orders)
     table = customer_dimension_table(spark, config)
-    for since, before, as_of in quarter_loads(spark, customers.select("landed_at").union(orders.select("landed_at"))):
-        load_with_placeholders(table, customer_load(customers, since, before), landed_between(orders, since, before), as_of)
-    no_products = spark.createDataFrame([], "product_id bigint, is_current boolean")
-    upsert_fact(fact_table(spark, config), fact_rows(clean_orders(orders), table.read(), no_products))
+    for since, before, as_of in quarter_loads(spark, customers.select("landed_at").union(buyers.select("landed_at"))):
+        load_with_placeholders(table, customer_load(customers, since, before), landed_between(buyers, since, before), as_of)
+    upsert_fact(fact_table(spark, config), fact_rows(clean_orders(orders), table.read(), None))
     return table.read().select(CUSTOMER_KEY, *customers.columns, "start_date", "update_date", "is_placeholder")
 
 

@@ -8,8 +8,10 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from strata.config import utc
+from strata.operators.scd import type1_rows
 from strata.plans import customers, orders, reports, silver
-from strata.plans.common import current_orders
+from strata.plans.common import current_orders, latest_customers
 from strata.plans.facts import fact_rows
 from strata.sources import tables
 
@@ -94,3 +96,16 @@ def test_order_records_move_as_they_are_read(spark, small_dir):
     moved = [n for n in plan(rows).split("\n\n") if " Exchange\n" in n and "hashpartitioning(order_id" in n and "source_file" in n]
     assert moved and all("REPARTITION_BY_COL" in n for n in moved)
     assert rows.where("DimProductKey IS NOT NULL").count() == 0
+
+
+def test_customer_load_is_worked_out_once(spark, small_dir):
+    """Known and new customers are both taken from the stored load."""
+    load = latest_customers(tables.read_table(spark, small_dir, tables.CUSTOMERS)).select("customer_id", "email")
+    known = load.first()["customer_id"]
+    dim = spark.createDataFrame(
+        [(8, known, None, utc(2023, 1, 1), utc(2023, 1, 1))],
+        "DimCustomerKey long, customer_id long, email string, start_date timestamp, update_date timestamp",
+    )
+    rows = type1_rows(dim, load, "customer_id", "DimCustomerKey", utc(2024, 1, 1))
+    assert "shop_customers" not in plan(rows)
+    assert rows.count() == load.count() and rows.where("DimCustomerKey = 8").first()["customer_id"] == known
